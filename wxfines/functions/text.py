@@ -41,6 +41,16 @@ def split_drop_trailing(c: Column | str, sep: str = ";") -> Column:
     )
 
 
+def pinned(c: Column) -> Column:
+    """Evaluate ``c`` once per row as a generator output.
+
+    Filters on values derived from a split line are otherwise pushed down and inlined, which
+    re-splits the line once per referenced field and can move the work below a shuffle.
+    A predicate cannot be pushed beneath the generator that produces the value it reads.
+    """
+    return F.explode(F.array(c))
+
+
 def field(arr: Column, i: int) -> Column:
     """Field ``i`` (from 0) of a split array, or null when the array is shorter."""
     return F.get(arr, i)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wxfines.functions.dates import epoch_millis_text, lenient_date
 from wxfines.functions.numbers import coerce_double, coerce_int
-from wxfines.functions.text import field, split_all, trim_ctl
+from wxfines.functions.text import field, pinned, split_all, trim_ctl
 
 # Field positions of a fine line (positions count from 0).
 FINE_TEXT_FIELDS = {
@@ -55,7 +55,7 @@ def parse_fine_lines(lines: DataFrame) -> DataFrame:
     """
     fields = split_all("line")
     staged = data_lines(lines).select(
-        "seq", "received", "file", "line_no", "line", fields.alias("_f")
+        "seq", "received", "file", "line_no", "line", pinned(fields).alias("_f")
     )
     f = F.col("_f")
     importe = coerce_double(field(f, IMPORTE_POS))

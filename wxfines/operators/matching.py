@@ -8,8 +8,8 @@ of streets whose length is within k of L, and ``levenshtein(a, b, k)`` returns -
 the distance must exceed k. So each round joins the unresolved addresses to the streets of
 the right lengths (an equi-join on exploded candidate lengths against the broadcast
 gazetteer), keeps pairs within k, and resolves every address that found one: no street
-outside the band can be nearer. The rest go to the next round with k doubled. Most addresses
-are settled in the first round; junk and very long descriptions take a few more.
+outside the band can be nearer. The rest go to the next round with a wider band. Most
+addresses are settled in the first round; junk and very long descriptions take a few more.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from wxfines.functions.text import address_key
 from wxfines.operators.joins import MAX_BROADCAST_ROWS, default_parallelism, join_dimension
 from wxfines.session import materialize
 
-FIRST_BAND = 2
+FIRST_BAND = 3
+BAND_GROWTH = 3
 _RANK_BITS = 32
 
 
@@ -112,7 +113,11 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = F
             .groupBy("address_key")
             .agg(F.min(_pack(F.col("_d"), F.col("street_rank"))).alias("_best"))
         )
-        settled = materialize(pending.join(best, "address_key", "left"))
+        # Keep the unresolved addresses spread out: the join's shuffle would otherwise be
+        # coalesced to a partition or two, and the next (costlier) round would run on one task.
+        settled = materialize(
+            pending.join(best, "address_key", "left").repartition(parts, "address_key")
+        )
         resolved.append(settled.where(F.col("_best").isNotNull()).select("address_key", "_best"))
         pending = settled.where(F.col("_best").isNull()).select("address_key", "_len")
         longest = pending.agg(F.max("_len")).first()[0]
@@ -120,7 +125,7 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = F
             break
         if k >= longest + max_street_len:
             raise AssertionError("every address is within the band of some street by now")
-        k *= 2
+        k *= BAND_GROWTH
     best_all = resolved[0]
     for extra in resolved[1:]:
         best_all = best_all.unionByName(extra)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wxfines.functions.numbers import integer_or_null
 from wxfines.operators.enrich import STATUS_MATCHED
 
-MATCHED = F.col("match_status") == STATUS_MATCHED
+def _matched():
+    return F.col("match_status") == STATUS_MATCHED
 
 
 def _points():
@@ -23,7 +24,7 @@ def _points():
 
 def rollup_messages(wide: DataFrame) -> DataFrame:
     """Per day and postal code over matched messages: count, amount, points, mean weather."""
-    rows = wide.where(MATCHED & F.col("fecha").isNotNull())
+    rows = wide.where(_matched() & F.col("fecha").isNotNull())
     return rows.groupBy(F.col("event_date").alias("day"), "cp").agg(
         F.count(F.lit(1)).alias("fines"),
         F.sum("importe").alias("amount"),
@@ -50,7 +51,7 @@ def fines_grouping_sets(wide: DataFrame) -> DataFrame:
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("fines"),
         F.sum("importe").alias("amount"),
-        F.count(F.when(MATCHED, 1)).alias("matched"),
+        F.count(F.when(_matched(), 1)).alias("matched"),
     )
     level = F.lit(None).cast("string")
     for gid, name in _LEVELS.items():
@@ -63,7 +64,7 @@ def fines_grouping_sets(wide: DataFrame) -> DataFrame:
 def daily_top_postcodes(wide: DataFrame, top: int = 3) -> DataFrame:
     """For each day, the ``top`` postal codes with the most matched fines."""
     per_day = (
-        wide.where(MATCHED & F.col("fecha").isNotNull())
+        wide.where(_matched() & F.col("fecha").isNotNull())
         .groupBy(F.col("event_date").alias("day"), "cp")
         .agg(F.count(F.lit(1)).alias("fines"), F.max("lluvia").alias("lluvia"))
     )
@@ -78,7 +79,7 @@ def daily_top_postcodes(wide: DataFrame, top: int = 3) -> DataFrame:
 def monthly_postcode_trend(wide: DataFrame) -> DataFrame:
     """Matched fines per postal code and month, with the change from the previous month."""
     monthly = (
-        wide.where(MATCHED & F.col("fecha").isNotNull())
+        wide.where(_matched() & F.col("fecha").isNotNull())
         .groupBy("cp", F.trunc("event_date", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("fines"), F.avg("lluvia").alias("avg_rain"))
     )
@@ -149,7 +150,7 @@ def severity_summary(wide: DataFrame) -> DataFrame:
         F.sum("importe").alias("amount"),
         F.coalesce(F.sum(_points()), F.lit(0)).cast("long").alias("points"),
         F.avg(F.when(F.col("descuento") == "SI", 1.0).otherwise(0.0)).alias("discount_share"),
-        F.avg(F.when(MATCHED, 1.0).otherwise(0.0)).alias("matched_share"),
+        F.avg(F.when(_matched(), 1.0).otherwise(0.0)).alias("matched_share"),
     )
 
 
@@ -182,8 +183,8 @@ def fines_by_hour(wide: DataFrame) -> DataFrame:
     return wide.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("fines"),
         F.sum("importe").alias("amount"),
-        F.count(F.when(MATCHED, 1)).alias("matched"),
-        F.count(F.when(MATCHED & (F.col("lluvia") > 0), 1)).alias("rainy"),
+        F.count(F.when(_matched(), 1)).alias("matched"),
+        F.count(F.when(_matched() & (F.col("lluvia") > 0), 1)).alias("rainy"),
     )
 
 
@@ -196,7 +197,7 @@ def fines_by_weather_band(wide: DataFrame) -> DataFrame:
     )
     temp_band = (F.floor(F.col("maxTemp") / 5) * 5).cast("int")
     return (
-        wide.where(MATCHED)
+        wide.where(_matched())
         .groupBy(rain_band.alias("rain_band"), temp_band.alias("temp_band"))
         .agg(F.count(F.lit(1)).alias("fines"), F.sum("importe").alias("amount"))
         .withColumn("avg_amount", F.col("amount") / F.col("fines"))
@@ -205,7 +206,7 @@ def fines_by_weather_band(wide: DataFrame) -> DataFrame:
 
 def matched_fines_per_key(wide: DataFrame) -> DataFrame:
     return (
-        wide.where(MATCHED).groupBy("key").agg(F.count(F.lit(1)).alias("_fines"))
+        wide.where(_matched()).groupBy("key").agg(F.count(F.lit(1)).alias("_fines"))
     )
 
 

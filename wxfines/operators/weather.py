@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wxfines.functions.dates import lenient_date
 from wxfines.functions.numbers import coerce_double
-from wxfines.functions.text import before_first_space, field, split_drop_trailing, trim_ctl
+from wxfines.functions.text import before_first_space, field, pinned, split_drop_trailing, trim_ctl
 
 # Raw line positions whose unit suffix (' C', ' km/h') is cut off. Rain (11) is left as written.
 UNIT_FIELDS = (6, 7, 9, 10)
@@ -42,7 +42,7 @@ def weather_fields(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") >= 1)
         .select("seq", "received", "file", "line_no", "line",
-                split_drop_trailing("line").alias("fields"))
+                pinned(split_drop_trailing("line")).alias("fields"))
         .withColumn("n_fields", F.size("fields"))
     )
 
@@ -135,7 +135,7 @@ def parse_weather_records(records: DataFrame) -> DataFrame:
     empty fields dropped; fewer than 11 fields, or a measure that is neither blank nor a finite
     decimal, gives a non-null ``error``.
     """
-    staged = records.withColumn("_v", split_drop_trailing(trim_ctl("value")))
+    staged = records.withColumn("_v", pinned(split_drop_trailing(trim_ctl("value"))))
     v = F.col("_v")
     measures = {name: coerce_double(trim_ctl(field(v, pos))) for name, pos in RECORD_MEASURES.items()}
     out = staged.select(
