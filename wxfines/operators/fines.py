@@ -95,8 +95,11 @@ def parse_fine_lines(lines: DataFrame) -> DataFrame:
 
 def parse_fines(lines: DataFrame) -> DataFrame:
     """One typed record per fine data line, re-deliveries included; ``error`` non-null when
-    the line cannot be parsed."""
-    return parse_fine_lines(lines).select("seq", *FINE_COLUMNS, "error")
+    the line cannot be parsed (its fields are then null: the raw line is in the quarantine)."""
+    ok = F.col("error").isNull()
+    return parse_fine_lines(lines).select(
+        "seq", *[F.when(ok, F.col(c)).alias(c) for c in FINE_COLUMNS], "error"
+    )
 
 
 def accepted_fines(lines: DataFrame) -> DataFrame:

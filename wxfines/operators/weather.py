@@ -157,8 +157,10 @@ def parse_weather_records(records: DataFrame) -> DataFrame:
 def parse_weather(lines: DataFrame) -> DataFrame:
     """Parsed weather records of the weather feed, with seq, code_pos, key and error."""
     parsed = parse_weather_records(weather_feed_publish(lines))
+    ok = F.col("error").isNull()
+    fields = ["cp", "anio", "mes", "dia", *MEASURES]
     return parsed.select(
-        "seq", "code_pos", "key", "cp", "anio", "mes", "dia", *MEASURES, "error"
+        "seq", "code_pos", "key", *[F.when(ok, F.col(c)).alias(c) for c in fields], "error"
     )
 
 
