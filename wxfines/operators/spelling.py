@@ -8,8 +8,8 @@ Pairs at Levenshtein distance exactly 1 are found without comparing all pairs:
   position with that character masked; keys sharing a masked form are all pairwise one edit
   apart, so each is linked to the smallest of them (a star), never to every other member.
 
-Components are then found by iterated minimum-label propagation over these links, with the
-labels checkpointed each round.
+Components are then found by iterated minimum-label propagation with pointer jumping over
+these links, with the labels checkpointed each round.
 """
 
 from __future__ import annotations
@@ -58,7 +58,12 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) where component is the smallest node of each connected component."""
+    """(node, component) where component is the smallest node of each connected component.
+
+    Each round every node takes the smallest label among itself and its neighbours, then
+    jumps to its label's label (labels are always nodes of the same component), which roughly
+    halves the remaining distance to the component's minimum; rounds stop when nothing changes.
+    """
     labels = materialize(nodes.select(F.col("address_key").alias("node"), F.col("address_key").alias("label")))
     links = materialize(links)
     n_nodes = labels.count()
@@ -68,15 +73,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
             "inner", dim_rows=n_nodes,
         )
         best = sent.groupBy(F.col("dst").alias("node")).agg(F.min("_l").alias("_in"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("_in").isNotNull() & (F.col("_in") < F.col("label")), F.col("_in"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("_in").isNotNull() & (F.col("_in") < F.col("label"))).alias("_changed"),
+        spread = labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("_in", "label")).alias("label"),
+            F.col("label").alias("_old"),
+        )
+        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("_up"))
+        jumped = join_dimension(spread, parents, "label", "left", dim_rows=n_nodes).select(
+            "node", F.least("label", F.coalesce("_up", "label")).alias("label"), "_old",
         )
-        updated = materialize(updated)
+        updated = materialize(jumped.withColumn("_changed", F.col("label") != F.col("_old")))
         changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        labels = updated.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge")

@@ -27,12 +27,14 @@ def enrichment_job(
     messages_sink: str | None = None,
     emit_empty: bool = True,
     tz: str = "UTC",
+    run: Enrichment | None = None,
 ) -> dict[str, str]:
     """Validate all three feeds, enrich every accepted fine and publish its message.
 
     Writes under ``out_dir``: ``rejects/fines``, ``rejects/weather``, ``rejects/gazetteer``
     (bad lines with a reason, kept for review), ``enriched`` (one row per accepted fine) and
-    ``messages`` (or the given sink). Returns the paths written.
+    ``messages`` (or the given sink). Returns the paths written. ``run`` is an enrichment of
+    the same feeds built earlier in the session, reused instead of rebuilt.
     """
     paths = {
         "fine_rejects": os.path.join(out_dir, "rejects", "fines"),
@@ -44,7 +46,8 @@ def enrichment_job(
     write_table(fine_ops.fine_rejects(fine_lines), paths["fine_rejects"])
     write_table(wx_ops.weather_rejects(weather_lines), paths["weather_rejects"])
     write_table(gaz_ops.gazetteer_rejects(gazetteer_lines), paths["gazetteer_rejects"])
-    run = build_enrichment(fine_lines, weather_lines, gazetteer_lines, tz=tz)
+    if run is None:
+        run = build_enrichment(fine_lines, weather_lines, gazetteer_lines, tz=tz)
     write_table(enriched_table(run), paths["enriched"])
     enriched = spark.read.parquet(paths["enriched"])
     publish(publish_records(enriched, emit_empty), paths["messages"])

@@ -20,22 +20,13 @@ from wxfines.operators import matching, reports, sketches, spelling
 from wxfines.operators import weather as wx_ops
 from wxfines.operators.enrich import ENRICHED_COLUMNS, build_enrichment
 from wxfines.plans import jobs
-from wxfines.session import scratch_dir
+from wxfines.session import materialize, scratch_dir
 from wxfines.sources import tables
 from wxfines.sources.feeds import scan_feed_lines
 from wxfines.sources.sinks import write_table
 
 
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Large inputs already scan as many splits and are left alone; a small table stored as one
-    row group would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+_spread = tables.spread
 
 
 def _fines(spark: SparkSession, d: str) -> DataFrame:
@@ -50,8 +41,37 @@ def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
     return tables.gazetteer_lines(spark, d)
 
 
+_RUNS: dict[tuple, enrich_ops.Enrichment] = {}
+
+
+def _signature(d: str):
+    """Size and modification time of the three input tables, when they are local files."""
+    sig = []
+    for name in tables.FEED_TABLES:
+        path = tables.table_path(d, name)
+        if not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        sig.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
 def _enrichment(spark: SparkSession, d: str, **kw) -> enrich_ops.Enrichment:
-    return build_enrichment(_fines(spark, d), _weather(spark, d), _gazetteer(spark, d), **kw)
+    """The batch enrichment of ``d``, built once per session and input version.
+
+    Reports are read off one materialised enrichment (memo, weather state and enriched rows),
+    as a pipeline would read its enriched table, instead of re-running geocoding per report.
+    """
+    sig = _signature(d)
+    key = (spark.sparkContext.applicationId, os.path.abspath(d), sig, tuple(sorted(kw.items())))
+    if sig is not None and key in _RUNS:
+        return _RUNS[key]
+    run = build_enrichment(_fines(spark, d), _weather(spark, d), _gazetteer(spark, d), **kw)
+    if sig is None:
+        return run
+    run.wide = materialize(run.wide)
+    _RUNS[key] = run
+    return run
 
 
 def _accepted(spark: SparkSession, d: str) -> DataFrame:
@@ -177,7 +197,7 @@ def score_street_candidates(spark: SparkSession, d: str, max_distance: int | Non
 
 
 def resolve_distinct_addresses(spark: SparkSession, d: str) -> DataFrame:
-    return matching.resolve_addresses(_normalized(spark, d), gaz_ops.load_gazetteer(_gazetteer(spark, d)))
+    return _enrichment(spark, d).memo
 
 
 def match_streets(spark: SparkSession, d: str, max_distance: int | None = None) -> DataFrame:
@@ -262,7 +282,10 @@ def join_weather(spark: SparkSession, d: str) -> DataFrame:
 def enrich_fines(spark: SparkSession, d: str) -> DataFrame:
     """The flagship job: validate, enrich, write rejects, enriched table and messages."""
     out = scratch_dir(spark, "enrich")
-    paths = jobs.enrichment_job(spark, _fines(spark, d), _weather(spark, d), _gazetteer(spark, d), out)
+    paths = jobs.enrichment_job(
+        spark, _fines(spark, d), _weather(spark, d), _gazetteer(spark, d), out,
+        run=_enrichment(spark, d),
+    )
     return spark.read.parquet(paths["enriched"]).select(*ENRICHED_COLUMNS)
 
 

@@ -37,3 +37,16 @@ def weather_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gazetteer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "gazetteer_lines")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs already scan as many splits and are left alone; a small table stored as one
+    row group would otherwise be parsed by one task. Hash partitioning on ``key`` keeps the
+    result deterministic if a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
