@@ -200,3 +200,20 @@ def test_invalid_dates(spark):
     ]
     got = {r.seq: r.problem for r in fo.invalid_fine_dates(fo.accepted_fines(feed(spark, lines))).collect()}
     assert got == {2: "rolled_over", 3: "not_numeric"}
+
+
+def test_station_disagreements_and_version_history(spark):
+    lines = [
+        "E1;29001-29002;2024;1;5;N;10 C;2 C;3;4 km/h;5 km/h;0",
+        "E2;29001;2024;1;5;N;12 C;2 C;3;4 km/h;5 km/h;0",
+        "E3;29002;2024;1;5;N;10 C;2 C;3;4 km/h;5 km/h;0",
+    ]
+    wl = feed(spark, lines, file="clima_202401.csv")
+    got = [(r.key, r.stations, r.versions, r.max_temp_spread)
+           for r in wo.weather_station_disagreements(wl).collect()]
+    assert got == [("29001-5-1-2024", ["E1", "E2"], 2, 2.0)]
+    hist = sorted((r.key, r.version, r.is_latest, r.changed) for r in wo.weather_version_history(wl).collect())
+    assert hist == [
+        ("29001-5-1-2024", 1, False, False), ("29001-5-1-2024", 2, True, True),
+        ("29002-5-1-2024", 1, False, False), ("29002-5-1-2024", 2, True, False),
+    ]
