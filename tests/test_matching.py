@@ -65,7 +65,7 @@ def test_match_threshold_uses_raw_length(spark):
 def test_number_rows_matches_sorted_order(spark):
     rows = [(f"f{i % 7}", i) for i in range(2000)]
     df = spark.createDataFrame(rows, "file string, line_no int").repartition(13)
-    got = [(r.file, r.line_no, r.offset) for r in fo.number_rows(df, ["file", "line_no"]).collect()]
+    got = [(r.file, r.line_no, r.offset) for r in fo.number_rows(df, "file", "line_no", bucket=64).collect()]
     expected = [(f, n, i) for i, (f, n) in enumerate(sorted(rows))]
     assert sorted(got, key=lambda x: x[2]) == expected
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wxfines.functions.dates import epoch_millis_text, lenient_date
 from wxfines.functions.numbers import coerce_double, coerce_int
 from wxfines.functions.text import field, pinned, split_all, trim_ctl
+from wxfines.operators.joins import join_dimension
 
 # Field positions of a fine line (positions count from 0).
 FINE_TEXT_FIELDS = {
@@ -186,22 +187,28 @@ def sample_every_nth(lines: DataFrame, n: int = 500) -> DataFrame:
     )
 
 
-def number_rows(df: DataFrame, order_cols: list[str], name: str = "offset") -> DataFrame:
-    """Add a 0-based row number in ascending ``order_cols`` order without a single-task window.
+def number_rows(df: DataFrame, group_col: str = "file", order_col: str = "line_no",
+                name: str = "offset", bucket: int = 1 << 20) -> DataFrame:
+    """Add a 0-based row number in ascending (group_col, order_col) order, deterministically.
 
-    The rows are range-partitioned on the order, each partition is counted, and the running
-    totals of those counts (one row per partition) become each partition's starting offset.
+    Rows are cut into buckets of ``bucket`` consecutive ``order_col`` values within a group.
+    Each bucket is counted (an aggregation), the running totals over the small bucket table give
+    each bucket's first number, and rows are numbered within their bucket. So no task ever
+    sorts more than one bucket, even when one file holds a large share of all rows, and a
+    retried task numbers its rows the same way.
     """
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order_cols)
-    with_local = ranged.withColumn("_pos", F.row_number().over(local) - 1)
-    counts = with_local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / bucket))
+    counts = keyed.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(group_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        group_col, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
+    )
+    within = Window.partitionBy(group_col, "_bucket").orderBy(order_col)
+    numbered = keyed.withColumn("_pos", F.row_number().over(within) - 1)
     return (
-        with_local.join(F.broadcast(starts), "_part")
+        join_dimension(numbered, starts, [group_col, "_bucket"], "inner")
         .withColumn(name, (F.col("_start") + F.col("_pos")).cast("long"))
-        .drop("_part", "_pos", "_start")
+        .drop("_bucket", "_pos", "_start")
     )
 
 
@@ -214,7 +221,7 @@ def fine_feed_records(lines: DataFrame, n: int = 500) -> DataFrame:
     sampled = sample_every_nth(lines, n).select(
         "file", "line_no", F.lit("").alias("key"), trim_ctl("value").alias("value")
     )
-    return number_rows(sampled, ["file", "line_no"]).select(
+    return number_rows(sampled, "file", "line_no").select(
         "file", "line_no", "offset", "key", "value"
     )
 
