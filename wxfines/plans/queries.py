@@ -67,13 +67,22 @@ def _enrichment(spark: SparkSession, d: str, **kw) -> enrich_ops.Enrichment:
     if sig is not None and key in _RUNS:
         return _RUNS[key]
     run = build_enrichment(_fines(spark, d), _weather(spark, d), _gazetteer(spark, d), **kw)
-    if sig is None:
-        return run
-    run.wide = materialize(run.wide)
-    _RUNS[key] = run
+    if sig is not None:
+        _RUNS[key] = run
     return run
 
 
+_WIDE: dict[int, DataFrame] = {}
+
+
+def _wide(spark: SparkSession, d: str) -> DataFrame:
+    """The enriched rows of ``d`` with every fine field, materialised once for all reports."""
+    run = _enrichment(spark, d)
+    if id(run) not in _WIDE:
+        _WIDE[id(run)] = materialize(run.wide)
+    return _WIDE[id(run)]
+
+
 def _accepted(spark: SparkSession, d: str) -> DataFrame:
     return fine_ops.accepted_fines(_fines(spark, d))
 
@@ -261,7 +270,7 @@ def weather_monthly_extremes(spark: SparkSession, d: str) -> DataFrame:
 def weather_coverage_gaps(spark: SparkSession, d: str) -> DataFrame:
     run = _enrichment(spark, d)
     return reports.weather_coverage_gaps(
-        run.gazetteer, wx_ops.accepted_weather(_weather(spark, d)), run.wide
+        run.gazetteer, wx_ops.accepted_weather(_weather(spark, d)), _wide(spark, d)
     )
 
 
@@ -290,54 +299,52 @@ def enrich_fines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def encode_json(spark: SparkSession, d: str) -> DataFrame:
-    return enrich_ops.encode_message(_enrichment(spark, d).enriched).select("seq", "value")
+    return enrich_ops.encode_message(_wide(spark, d).select(*ENRICHED_COLUMNS)).select("seq", "value")
 
 
 def publish_messages(spark: SparkSession, d: str, emit_empty: bool = True) -> DataFrame:
     """Publish one record per enriched fine to a folder and return the records."""
     sink = scratch_dir(spark, "messages")
-    write_table(enrich_ops.publish_records(_enrichment(spark, d).enriched, emit_empty), sink)
+    write_table(enrich_ops.publish_records(_wide(spark, d).select(*ENRICHED_COLUMNS), emit_empty), sink)
     return spark.read.parquet(sink).select("seq", "key", "value")
 
 
 # --- reports --------------------------------------------------------------------------------
 
 def rollup_messages(spark: SparkSession, d: str) -> DataFrame:
-    return reports.rollup_messages(_enrichment(spark, d).wide)
+    return reports.rollup_messages(_wide(spark, d))
 
 
 def fines_grouping_sets(spark: SparkSession, d: str) -> DataFrame:
-    return reports.fines_grouping_sets(_enrichment(spark, d).wide)
+    return reports.fines_grouping_sets(_wide(spark, d))
 
 
 def daily_top_postcodes(spark: SparkSession, d: str) -> DataFrame:
-    return reports.daily_top_postcodes(_enrichment(spark, d).wide)
+    return reports.daily_top_postcodes(_wide(spark, d))
 
 
 def monthly_postcode_trend(spark: SparkSession, d: str) -> DataFrame:
-    return reports.monthly_postcode_trend(_enrichment(spark, d).wide)
+    return reports.monthly_postcode_trend(_wide(spark, d))
 
 
 def severity_summary(spark: SparkSession, d: str) -> DataFrame:
-    return reports.severity_summary(_enrichment(spark, d).wide)
+    return reports.severity_summary(_wide(spark, d))
 
 
 def fines_by_hour(spark: SparkSession, d: str) -> DataFrame:
-    return reports.fines_by_hour(_enrichment(spark, d).wide)
+    return reports.fines_by_hour(_wide(spark, d))
 
 
 def fines_by_weather_band(spark: SparkSession, d: str) -> DataFrame:
-    return reports.fines_by_weather_band(_enrichment(spark, d).wide)
+    return reports.fines_by_weather_band(_wide(spark, d))
 
 
 def rain_effect_by_postcode(spark: SparkSession, d: str) -> DataFrame:
-    run = _enrichment(spark, d)
-    return reports.rain_effect_by_postcode(run.wide, run.latest)
+    return reports.rain_effect_by_postcode(_wide(spark, d), _enrichment(spark, d).latest)
 
 
 def fine_volume_weather_model(spark: SparkSession, d: str) -> DataFrame:
-    run = _enrichment(spark, d)
-    return reports.fine_volume_weather_model(run.wide, run.latest)
+    return reports.fine_volume_weather_model(_wide(spark, d), _enrichment(spark, d).latest)
 
 
 def join_key_skew(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
