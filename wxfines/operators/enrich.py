@@ -24,9 +24,6 @@ from wxfines.operators import weather as wx_ops
 from wxfines.operators.joins import join_dimension
 from wxfines.session import materialize
 
-MESSAGE_COLUMNS = [
-    "fecha", "mes", "cp", "importe", "puntos", "maxTemp", "minTemp", "viento", "lluvia",
-]
 ENRICHED_COLUMNS = [
     "seq", "cp", "fecha", "mes", "importe", "puntos", "maxTemp", "minTemp", "viento", "lluvia",
     "match_status", "error",

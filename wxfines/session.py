@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins at runtime (a shuffle join whose side turns
@@ -72,8 +71,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def persist_for_reuse(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate result for reuse within one job (recomputed if evicted)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
