@@ -24,31 +24,28 @@ from wxfines.session import materialize
 MASK = "*"
 
 
-def _positions(col):
-    return F.sequence(F.lit(0), F.length(col) - 1)
+def _variants(nodes: DataFrame, masked: bool) -> DataFrame:
+    """(key, variant) for every position of every key: the key with that character deleted,
+    or replaced by the mask. Positions are exploded first, so the variants are plain
+    (generated-code) string expressions."""
+    k = F.col("address_key")
+    at = nodes.select(k, F.explode(F.sequence(F.lit(1), F.length(k))).alias("_i"))
+    head = F.substring(k, F.lit(1), F.col("_i") - 1)
+    tail = F.substring(k, F.col("_i") + 1, F.length(k))
+    middle = [F.lit(MASK)] if masked else []
+    return at.select(k.alias("key"), F.concat(head, *middle, tail).alias("variant"))
 
 
 def one_edit_links(nodes: DataFrame) -> DataFrame:
     """Undirected links (src, dst) between keys of ``nodes`` (address_key) one edit apart."""
-    k = F.col("address_key")
-    deletions = nodes.select(
-        k.alias("src"),
-        F.explode(
-            F.array_distinct(
-                F.transform(_positions(k), lambda i: F.concat(F.substring(k, 1, i), F.substring(k, i + 2, 1 << 20)))
-            )
-        ).alias("dst"),
-    )
     n_nodes = nodes.count()
+    deletions = _variants(nodes, masked=False).select(
+        F.col("key").alias("src"), F.col("variant").alias("dst")
+    ).distinct()
     del_links = join_dimension(
         deletions, nodes.select(F.col("address_key").alias("dst")), "dst", "inner", dim_rows=n_nodes
     )
-    masked = nodes.select(
-        k.alias("node"),
-        F.explode(
-            F.transform(_positions(k), lambda i: F.concat(F.substring(k, 1, i), F.lit(MASK), F.substring(k, i + 2, 1 << 20)))
-        ).alias("_mask"),
-    )
+    masked = _variants(nodes, masked=True).select(F.col("key").alias("node"), F.col("variant").alias("_mask"))
     hubs = masked.groupBy("_mask").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("_n"))
     star = masked.join(hubs.where(F.col("_n") >= 2), "_mask").where(F.col("node") != F.col("hub"))
     sub_links = star.select(F.col("node").alias("src"), F.col("hub").alias("dst"))
