@@ -17,7 +17,7 @@ def join_dimension(
     on: str | list[str],
     how: str = "left",
     dim_rows: int | None = None,
-    max_rows: int = MAX_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a large fact table to a dimension, broadcasting the dimension only when its row
     count (given, or counted here) is within ``max_rows``.
@@ -25,8 +25,9 @@ def join_dimension(
     Beyond the bound it is a shuffle join; adaptive execution then splits fact partitions that
     a hot key makes much larger than the rest.
     """
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     n = dim.count() if dim_rows is None else dim_rows
-    side = F.broadcast(dim) if n <= max_rows else dim
+    side = F.broadcast(dim) if n <= limit else dim
     return facts.join(side, on, how)
 
 

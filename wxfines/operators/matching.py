@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxfines.functions.text import address_key
-from wxfines.operators.joins import MAX_BROADCAST_ROWS, default_parallelism, join_dimension
+from wxfines.operators import joins
+from wxfines.operators.joins import default_parallelism, join_dimension
 from wxfines.session import materialize
 
 FIRST_BAND = 3
@@ -61,7 +62,7 @@ def score_street_candidates(
     streets = gazetteer.select("street").distinct().withColumn("street_len", F.length("street"))
     n_streets = streets.count()
     if max_distance is None:
-        side = F.broadcast(streets) if n_streets <= MAX_BROADCAST_ROWS else streets
+        side = F.broadcast(streets) if n_streets <= joins.MAX_BROADCAST_ROWS else streets
         pairs = addrs.crossJoin(side)
         return pairs.select(
             "address_key", "street", F.levenshtein("address_key", "street").alias("distance")
