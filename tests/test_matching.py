@@ -101,3 +101,15 @@ def test_approx_matching_finds_exact_neighbours_when_close(spark):
     keys = spark.createDataFrame([("ALCALA",), ("SERANO",), ("",)], "address_key string")
     got = {r.address_key: (r.cp, r.distance) for r in matching.approx_resolve_addresses(keys, g).collect()}
     assert got == {"ALCALA": ("28009", 0), "SERANO": ("28006", 1), "": ("28012", 3)}
+
+
+def test_resolve_beyond_the_broadcast_bound_is_unchanged(spark, monkeypatch):
+    from wxfines.operators import joins
+
+    rng = random.Random(11)
+    streets = _random_words(rng, 30, lo=2, hi=10)
+    g = go.load_gazetteer(gazetteer(spark, [f";;;{s};;;;;;;;;2900{i % 7}" for i, s in enumerate(streets)]))
+    keys_df = spark.createDataFrame([(k,) for k in _random_words(rng, 80, alphabet="ABCDE", lo=0, hi=16)], "address_key string")
+    expected = sorted(matching.resolve_addresses(keys_df, g).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert sorted(matching.resolve_addresses(keys_df, g).collect()) == expected

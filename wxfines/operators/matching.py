@@ -45,6 +45,22 @@ def candidate_streets(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def band_join(banded: DataFrame, streets: DataFrame, n_streets: int) -> DataFrame:
+    """Pair address rows with the streets of their candidate length (``street_len``).
+
+    The street list is broadcast when its row count allows. Beyond that, a plain shuffle join
+    on length would have only a few dozen keys, so streets are split into buckets by rank and
+    every address row is copied once per bucket: the join key (length, bucket) then spreads the
+    pairs over many tasks, and no length lands whole on one task.
+    """
+    if n_streets <= joins.MAX_BROADCAST_ROWS:
+        return join_dimension(banded, streets, "street_len", "inner", dim_rows=n_streets)
+    buckets = max(1, min(4096, n_streets // 10_000))
+    salted_streets = streets.withColumn("_b", F.pmod(F.col("street_rank"), F.lit(buckets)))
+    salted_rows = banded.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_rows.join(salted_streets, ["street_len", "_b"]).drop("_b")
+
+
 def _pack(distance, rank):
     """Distance and rank in one long, so that a plain min keeps the best candidate."""
     return F.shiftleft(distance.cast("long"), _RANK_BITS) + rank.cast("long")
@@ -106,7 +122,7 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = F
             "address_key", "_len",
             F.explode(F.sequence(F.col("_len") - k, F.col("_len") + k)).alias("street_len"),
         )
-        pairs = join_dimension(banded, streets, "street_len", "inner", dim_rows=n_streets)
+        pairs = band_join(banded, streets, n_streets)
         d = F.levenshtein("address_key", "street", k)
         best = (
             pairs.select("address_key", d.alias("_d"), "street_rank")
