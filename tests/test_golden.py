@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wxfines.operators.enrich import build_enrichment, encode_message
 
+# All feed lines in this module are made up for the test.
 GAZETTEER = [
     ";;;ALCALA;;;;;;;;;28014",
     ";;;ALCALA;;;;;;;;;28009",

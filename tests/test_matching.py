@@ -11,6 +11,9 @@ from wxfines.operators import matching
 from wxfines.operators.spelling import address_spelling_groups
 
 
+# Street names, codes and address keys in this module are made up for the test.
+
+
 def _levenshtein(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):

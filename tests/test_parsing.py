@@ -13,6 +13,7 @@ from wxfines.operators import fines as fo
 from wxfines.operators import gazetteer as go
 from wxfines.operators import weather as wo
 
+# All feed lines in this module are made up for the test.
 BASE = "LEVE;CL SOL 1;15;3;2017;10.00;{imp};NO;0;SER;PARKING;{lim};{vel}"
 
 

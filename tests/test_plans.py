@@ -34,6 +34,7 @@ def test_hot_address_beyond_the_broadcast_bound(spark, monkeypatch):
     from wxfines.operators import joins, matching
     from wxfines.operators.enrich import build_enrichment
 
+    # Feed lines made up for the test.
     hot = ["LEVE;CL ALCALA 1;15;3;2017;1;60;NO;0;S;P;0;0"] * 300
     rest = [f"LEVE;SOL {i};15;3;2017;1;60;NO;0;S;P;0;0" for i in range(300)]
     rest += [f"LEVE;SERRANO {i};16;3;2017;1;60;NO;0;S;P;0;0" for i in range(300)]

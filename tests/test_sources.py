@@ -7,6 +7,9 @@ from wxfines.sources.feeds import read_feed_dir, scan_feed_lines
 from wxfines.sources.sinks import publish
 
 
+# File contents in this module are made up for the test.
+
+
 def _write(folder, name, lines, newline="\n"):
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
         f.write(newline.join(lines) + newline)
