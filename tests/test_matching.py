@@ -3,7 +3,6 @@
 import random
 
 from conftest import feed, gazetteer
-from pyspark.sql import functions as F
 
 from wxfines.operators import fines as fo
 from wxfines.operators import gazetteer as go

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from conftest import feed, gazetteer
-from pyspark.sql import functions as F
 
 from wxfines.functions.dates import epoch_millis_text, lenient_date
 from wxfines.functions.json import json_number
