@@ -242,7 +242,17 @@ def top_streets_by_fines(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
 
 
 def address_spelling_groups(spark: SparkSession, d: str, min_length: int = 5) -> DataFrame:
-    return spelling.address_spelling_groups(_normalized(spark, d), min_length)
+    return spelling.address_spelling_groups(_address_keys(spark, d), min_length)
+
+
+def _address_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Address key of every accepted fine: from the session's materialised enriched rows when
+    they exist, else parsed from the feed."""
+    sig = _signature(d)
+    for key, run in _RUNS.items():
+        if key[:3] == (spark.sparkContext.applicationId, os.path.abspath(d), sig) and id(run) in _WIDE:
+            return _WIDE[id(run)].select("seq", "address_key")
+    return _normalized(spark, d).select("seq", "address_key")
 
 
 # --- weather state ------------------------------------------------------------------------
