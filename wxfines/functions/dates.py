@@ -18,7 +18,8 @@ _MAX_DAY_TEXT = 100_000_000
 def lenient_date(anio: Column | str, mes: Column | str, dia: Column | str) -> Column:
     """1 January of ``anio``, plus ``mes - 1`` months, plus ``dia - 1`` days.
 
-    Each part must be one or more ASCII digits (leading zeros allowed). So 30 February is
+    Each part, trimmed of characters up to U+0020, must be one or more ASCII digits (leading
+    zeros allowed). So 30 February is
     2 March and month 13 is January of the next year. Null when a part is not numeric or when
     the date falls outside years 1-9999.
     """
