@@ -113,21 +113,44 @@ class Enrichment:
         return self.wide.select(*ENRICHED_COLUMNS)
 
 
+def validate_fines(fine_lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every fine data line parsed once: typed fields, address key, event date, fecha, error,
+    and ``status`` ('accepted' or 'rejected'), ready to be written partitioned by status."""
+    parsed = fine_ops.parse_fine_lines(fine_lines)
+    stamped = fine_ops.stamp_event_day(matching.normalize_addresses(parsed), tz)
+    return stamped.withColumn(
+        "status", F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    )
+
+
+def accepted_from_validated(validated: DataFrame) -> DataFrame:
+    """The accepted rows of a validated fine table, without the validation columns."""
+    return validated.where(F.col("status") == "accepted").drop(
+        "status", "bad_fields", "error", "has_all_fields"
+    )
+
+
 def build_enrichment(
     fine_lines: DataFrame,
     weather_lines: DataFrame,
     gazetteer_lines: DataFrame,
     tz: str = "UTC",
     max_distance: int | None = None,
+    accepted: DataFrame | None = None,
 ) -> Enrichment:
-    """Wire the batch enrichment of ``fine_lines`` with ``weather_lines`` and the gazetteer."""
+    """Wire the batch enrichment of ``fine_lines`` with ``weather_lines`` and the gazetteer.
+
+    ``accepted`` may be given as the accepted rows of a validated fine table (see
+    ``validate_fines``), so that the raw lines are not parsed again.
+    """
     parsed = fine_ops.parse_fine_lines(fine_lines)
-    accepted = fine_ops.stamp_event_day(
-        matching.normalize_addresses(
-            parsed.where(F.col("error").isNull()).drop("bad_fields", "error", "has_all_fields")
-        ),
-        tz,
-    )
+    if accepted is None:
+        accepted = fine_ops.stamp_event_day(
+            matching.normalize_addresses(
+                parsed.where(F.col("error").isNull()).drop("bad_fields", "error", "has_all_fields")
+            ),
+            tz,
+        )
     gazetteer = materialize(gaz_ops.load_gazetteer(gazetteer_lines))
     memo = materialize(matching.resolve_addresses(accepted, gazetteer))
     memo_rows = memo.count()

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from wxfines.operators import fines as fine_ops
 from wxfines.operators import gazetteer as gaz_ops
 from wxfines.operators import weather as wx_ops
-from wxfines.operators.enrich import ENRICHED_COLUMNS, Enrichment, build_enrichment, publish_records
+from wxfines.operators.enrich import (
+    ENRICHED_COLUMNS, Enrichment, accepted_from_validated, build_enrichment, publish_records,
+    validate_fines,
+)
 from wxfines.sources.sinks import publish, write_table
 
 
@@ -28,13 +31,18 @@ def enrichment_job(
     emit_empty: bool = True,
     tz: str = "UTC",
     run: Enrichment | None = None,
+    validated: DataFrame | None = None,
 ) -> dict[str, str]:
     """Validate all three feeds, enrich every accepted fine and publish its message.
 
     Writes under ``out_dir``: ``rejects/fines``, ``rejects/weather``, ``rejects/gazetteer``
     (bad lines with a reason, kept for review), ``enriched`` (one row per accepted fine) and
     ``messages`` (or the given sink). Returns the paths written. ``run`` is an enrichment of
-    the same feeds built earlier in the session, reused instead of rebuilt.
+    the same feeds built earlier in the session, reused instead of rebuilt, and ``validated``
+    its validated fine table.
+
+    The fine lines are parsed once: the validated table (``validated/status=...``) feeds both
+    the quarantine and the enrichment, which reads only the columns it needs.
     """
     paths = {
         "fine_rejects": os.path.join(out_dir, "rejects", "fines"),
@@ -43,17 +51,35 @@ def enrichment_job(
         "enriched": os.path.join(out_dir, "enriched"),
         "messages": messages_sink or os.path.join(out_dir, "messages"),
     }
-    write_table(fine_ops.fine_rejects(fine_lines), paths["fine_rejects"])
+    if validated is None:
+        validated = write_validated_fines(spark, fine_lines, os.path.join(out_dir, "validated"), tz)
+    write_table(
+        validated.where(F.col("status") == "rejected").select(
+            "seq", "file", "line_no", "line", F.col("error").alias("reason")
+        ),
+        paths["fine_rejects"],
+    )
     write_table(wx_ops.weather_rejects(weather_lines), paths["weather_rejects"])
     write_table(gaz_ops.gazetteer_rejects(gazetteer_lines), paths["gazetteer_rejects"])
     if run is None:
-        run = build_enrichment(fine_lines, weather_lines, gazetteer_lines, tz=tz)
+        run = build_enrichment(
+            fine_lines, weather_lines, gazetteer_lines, tz=tz,
+            accepted=accepted_from_validated(validated),
+        )
     write_table(enriched_table(run), paths["enriched"])
     enriched = spark.read.parquet(paths["enriched"])
     publish(publish_records(enriched, emit_empty), paths["messages"])
     return paths
 
 
+def write_validated_fines(spark: SparkSession, fine_lines: DataFrame, path: str,
+                          tz: str = "UTC") -> DataFrame:
+    """Parse every fine data line once and write it, partitioned by status; return the table."""
+    validated = validate_fines(fine_lines, tz)
+    write_table(validated, path, partition_by=["status"])
+    return spark.read.schema(validated.schema).parquet(path)
+
+
 def enriched_table(run: Enrichment) -> DataFrame:
     """The stored form of enriched fines: message fields, status, and the lookup key."""
     return run.wide.select(*ENRICHED_COLUMNS, "key", "weather_seq", "event_date")

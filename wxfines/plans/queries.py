@@ -42,6 +42,7 @@ def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
 
 
 _RUNS: dict[tuple, enrich_ops.Enrichment] = {}
+_VALIDATED: dict[int, DataFrame] = {}
 
 
 def _signature(d: str):
@@ -66,7 +67,13 @@ def _enrichment(spark: SparkSession, d: str, **kw) -> enrich_ops.Enrichment:
     key = (spark.sparkContext.applicationId, os.path.abspath(d), sig, tuple(sorted(kw.items())))
     if sig is not None and key in _RUNS:
         return _RUNS[key]
-    run = build_enrichment(_fines(spark, d), _weather(spark, d), _gazetteer(spark, d), **kw)
+    fines = _fines(spark, d)
+    validated = jobs.write_validated_fines(spark, fines, scratch_dir(spark, "fines-validated"))
+    run = build_enrichment(
+        fines, _weather(spark, d), _gazetteer(spark, d),
+        accepted=enrich_ops.accepted_from_validated(validated), **kw,
+    )
+    _VALIDATED[id(run)] = validated
     if sig is not None:
         _RUNS[key] = run
     return run
@@ -301,9 +308,10 @@ def join_weather(spark: SparkSession, d: str) -> DataFrame:
 def enrich_fines(spark: SparkSession, d: str) -> DataFrame:
     """The flagship job: validate, enrich, write rejects, enriched table and messages."""
     out = scratch_dir(spark, "enrich")
+    run = _enrichment(spark, d)
     paths = jobs.enrichment_job(
         spark, _fines(spark, d), _weather(spark, d), _gazetteer(spark, d), out,
-        run=_enrichment(spark, d),
+        run=run, validated=_VALIDATED.get(id(run)),
     )
     return spark.read.parquet(paths["enriched"]).select(*ENRICHED_COLUMNS)
 
