@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 
 # One packed message: from or to a block, about the hashes of one range; ``kind`` tells steps apart.
 MESSAGE = "block int, range int, kind int, keys binary, notes binary, values binary"
@@ -48,12 +48,15 @@ def pack(values: np.ndarray) -> bytes:
 def messages(block: int, kind: int, ranges: int, keys: np.ndarray, *facts: np.ndarray | None) -> list[tuple]:
     """A message for each hash range, from sorted 64-bit ``keys`` and up to two arrays beside them."""
     owner = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    cuts = np.searchsorted(owner, np.arange(ranges + 1, dtype=np.uint64))
+    cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(keys)] if len(keys) else [0]
     notes, values = (*facts, None, None)[:2]
+
+    def part(array: np.ndarray | None, a: int, b: int) -> bytes | None:
+        return None if array is None else pack(array[a:b])
+
     return [
-        (block, r, kind, pack(keys[a:b]), None if notes is None else pack(notes[a:b]), None if values is None else pack(values[a:b]))
-        for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-        if b > a
+        (block, int(owner[a]), kind, part(keys, a, b), part(notes, a, b), part(values, a, b))
+        for a, b in zip(cuts[:-1], cuts[1:])
     ]
 
 
