@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxfines.llm.fingerprints import as_text, fingerprint_edits
+from wxfines.llm.mixing import mix_sources
 from wxfines.llm.near_duplicates import near_duplicate_groups
+from wxfines.llm.packing import pack_documents
 from wxfines.llm.repeated_passages import remove_repeated_passages
+from wxfines.llm.sharding import rebalance, with_slots
+from wxfines.llm.toxicity import learn_lexicon, score_texts
 from wxfines.sources.tables import read_table
 
 
@@ -19,3 +26,58 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occurred before."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose end comes from the next document."""
+    found = fingerprint_edits(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        as_text(F.col("fingerprint")).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, from shards by source."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    stored = rebalance(docs, F.pmod(F.xxhash64("source"), F.lit(8)), 8)
+    rows = stored.select("doc_id", "size", F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"), "shard", "old_shard", "block")
+    return with_slots(rows, "shard", ["old_shard", "block"], ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes, with sources weighing 3, 1, 2 in turn."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"), weights=[3, 1, 2])
+    taken = (F.col("size") * F.col("copies")).cast("long").alias("taken")
+    return mix.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _fold_number(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document; a fifth of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_fold_number(5) != 0).select("doc_id", "toxic")
+    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    return score_texts(docs, lexicon).select(
+        "doc_id",
+        F.coalesce(_fold_number(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
