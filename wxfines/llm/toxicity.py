@@ -33,8 +33,9 @@ _WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 3, 12
 # Labelled documents that the lexicon is learned from, at most.
 MOST_LABELLED = 20_000
-# An entry must occur in this share of the toxic documents that no earlier entry explains.
-LEAST_SHARE = 0.004
+# An entry must occur in one of these shares of the toxic documents: of all, or of all but only in such that no earlier entry
+# explains. The second lets in rarer words, the first synonyms.
+COMMON_SHARE, NEW_SHARE = 0.05, 0.015
 
 
 @dataclass(frozen=True)
@@ -149,23 +150,24 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1). At most MOST_LABELLED of its rows are used, chosen by a hash of the doc_id.
     Entries are chosen one by one: each time the beginning of a word that explains most of the toxic documents left, less
-    the clean ones it occurs in. Without toxic rows the lexicon is empty, and every text scores 0.
+    the clean ones it occurs in; then its own beginnings and continuations are out. Without toxic rows the lexicon is empty, and every text scores 0.
     """
     labelled = stored(labelled.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED), "labelled")
     numbers = dict(labelled.groupBy("toxic").count().collect())
     n_toxic, n_clean = numbers.get(1, 0), numbers.get(0, 0)
-    least = max(3, LEAST_SHARE * n_toxic)
+    least, common = max(5, NEW_SHARE * n_toxic), max(5, COMMON_SHARE * n_toxic)
     likely = _document_counts(labelled).where((F.size("toxic") >= least) & (F.col("clean") * n_toxic * 20 <= F.size("toxic") * max(n_clean, 1)))
     candidates = {r["entry"]: (r["clean"], set(r["toxic"])) for r in likely.collect()}
     weights: dict[str, float] = {}
     explained: set[int] = set()
     while candidates:
         left = {e: len(ids - explained) - clean for e, (clean, ids) in candidates.items()}
-        candidates = {e: c for e, c in candidates.items() if left[e] >= least}
+        candidates = {e: c for e, c in candidates.items() if left[e] >= least or len(c[1]) >= common}
         if not candidates:
             break
-        best = max(candidates, key=lambda e: (left[e], len(e), e))
-        clean, ids = candidates.pop(best)
+        best = max(candidates, key=lambda e: (left[e], len(candidates[e][1]), len(e), e))
+        clean, ids = candidates[best]
+        candidates = {e: c for e, c in candidates.items() if not e.startswith(best) and not best.startswith(e)}
         explained |= ids
         weights[best] = math.log((len(ids) + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
     lexicon = Lexicon(weights, _exceptions(labelled, weights))
