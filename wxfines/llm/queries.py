@@ -13,6 +13,7 @@ from wxfines.llm.near_duplicates import near_duplicate_groups
 from wxfines.llm.packing import pack_documents
 from wxfines.llm.repeated_passages import remove_repeated_passages
 from wxfines.llm.sharding import rebalance, with_slots
+from wxfines.llm.similar_vectors import similar_vectors
 from wxfines.llm.toxicity import learn_lexicon, score_texts
 from wxfines.sources.tables import read_table
 
@@ -81,3 +82,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
