@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxfines.llm.archives import archive_pages
 from wxfines.llm.fingerprints import as_text, fingerprint_edits
 from wxfines.llm.mixing import mix_sources
 from wxfines.llm.near_duplicates import near_duplicate_groups
@@ -87,3 +88,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record tells it, after writing and reading archives."""
+    records = archive_pages(read_table(spark, data_dir, "pages"))
+    body = F.expr("substring(block, position(unhex('0D0A0D0A'), block) + 4)")
+    kind, refers = F.col("headers")["warc-type"], F.col("headers")["warc-refers-to"]
+    told = F.regexp_extract(F.decode(F.expr("substring(block, 1, 1000)"), "ISO-8859-1"), r"Content-Length: (\d+)", 1).cast("long")
+    digest = F.regexp_extract(F.col("headers")["warc-payload-digest"], "sha256:(.*)", 1)
+
+    def page(name: Column) -> Column:
+        return F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+
+    return records.select(
+        page(F.col("headers")["warc-record-id"]).alias("page_id"),
+        F.when(kind == "response", F.octet_length(body)).otherwise(told).cast("long").alias("payload_bytes"),
+        F.when(kind == "response", F.sha2(body, 256)).otherwise(digest).alias("payload_digest"),
+        kind.alias("record_type"),
+        page(refers).alias("refers_to"),
+    )
