@@ -25,7 +25,7 @@ MESSAGE_NAMES = ["block", "range", "kind", "keys", "notes", "values"]
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` (doc_id, text) with a column ``block``, and the number of blocks.
+    """``docs`` (doc_id, text and others) with a column ``block``, and the number of blocks.
 
     Rows with the same doc_id share a block. Small inputs get smaller blocks, so that all cores work.
     """
@@ -33,7 +33,7 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n = max(1, math.ceil(size / block_bytes), min(2 * cores, math.ceil(size / (1 << 20))))
     spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    return docs.select(F.pmod(spread, F.lit(n)).cast("int").alias("block"), "doc_id", "text"), n
+    return docs.select(F.pmod(spread, F.lit(n)).cast("int").alias("block"), *docs.columns), n
 
 
 def in_order(group: pa.Table) -> pa.Table:

@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, total: float, most: float) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Decide how often each document enters a mix of ``share`` times all words.
 
-    ``docs`` has ``doc_id``, ``text``, ``source``; its other columns are kept. Adds ``size`` (words), ``source_size``,
+    ``docs`` has ``doc_id``, ``text``, ``source``; its other columns are kept unless they have the name of a new one. Adds ``size`` (words), ``source_size``,
     ``target`` (words wanted of its source) and ``copies``. A target first takes whole epochs of its source. For the rest,
     documents come in the order of -ln(u) / quality, with u from a hash of the document, so that better
     ones tend to come first and reruns agree; they are taken until the budget is met as nearly as whole documents allow.
@@ -61,6 +61,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     A null source is a source. A null text has no words; such documents are copied in whole epochs only, like the rest of
     their source. Equal rows are told apart at random.
     """
+    docs = docs.drop("size", "source_size", "target", "copies", "same", "epochs", "rest", "end")
     columns = docs.columns
     u = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(11)), 11) + 0.5) / float(1 << 53)
     docs = docs.withColumn("size", word_count("text")).withColumn("_order", -F.log(u) / letter_share("text"))

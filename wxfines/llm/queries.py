@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxfines.llm.archives import archive_pages
 from wxfines.llm.fingerprints import as_text, fingerprint_edits
+from wxfines.llm.language_model import score_documents
 from wxfines.llm.mixing import mix_sources
 from wxfines.llm.near_duplicates import near_duplicate_groups
 from wxfines.llm.packing import pack_documents
@@ -108,3 +109,10 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         kind.alias("record_type"),
         page(refers).alias("refers_to"),
     )
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document; a seventh of them is held out from training."""
+    scores = score_documents(read_table(spark, data_dir, "documents"), _fold_number(7) != 2)
+    held_out = F.coalesce(_fold_number(7) == 2, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -13,10 +13,13 @@ position alone would take many times the corpus in shuffled rows, so positions a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wxfines.llm.blocks import MESSAGE, in_blocks, in_order, messages, pack, table, unpacked
 from wxfines.llm.textbytes import prefix_sums, span_hashes, text_bytes
@@ -129,19 +132,32 @@ def _answers(group: pa.Table, kind: int) -> list[tuple]:
     return passed + [(r["block"], r["range"], kind, None, None, pack(flags[a:b])) for r, a, b in zip(rows, cuts[:-1], cuts[1:])]
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Mark all bytes of a character if one of them is marked."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(first):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 100, whole_characters: bool = False, others: Sequence[str] = ()
+) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Earlier means in a
     document with a smaller doc_id, or further ahead in the same one. Matches never cross documents,
     may overlap, and are judged on the texts as given. Returns one row per document: ``doc_id``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept`` (the other bytes,
-    binary: a cut can fall within a character).
+    ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept`` (the other bytes,
+    binary: a cut can fall within a character) and ``row``, a struct of the columns named in ``others``. With ``whole_characters``, a
+    character of which a byte would go goes as a whole.
 
     A null text counts as empty. Documents without an id come after all others. Of rows with the same
     doc_id, that with the smaller text comes first; of equal rows, either.
     """
-    docs, n_blocks = in_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    docs, n_blocks = in_blocks(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
+    )
     ranges = max(n_blocks, 8)
     blocks = docs.groupBy("block")
 
@@ -181,6 +197,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 np.add.at(cover, begin, 1)
                 np.add.at(cover, end, -1)
         gone = np.cumsum(cover[:-1]) > 0
+        if whole_characters:
+            gone = _whole_characters(data, gone)
         removed = np.concatenate([[0], np.cumsum(gone)])
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -189,13 +207,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         spans = np.concatenate([[0], np.cumsum(begins)])
         kept = pa.array([data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
         return pa.table(
-            [group["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(removed[offsets])), pa.array(np.diff(spans[offsets])), kept],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [group["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(removed[offsets])), pa.array(np.diff(spans[offsets])), kept, group["row"]],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
         )
 
     told = blocks.applyInArrow(send_runs, MESSAGE).groupBy("range").applyInArrow(lambda g: table(_answers(g, _RUNS)), MESSAGE)
     told = blocks.cogroup(told.groupBy("block")).applyInArrow(send_starts, MESSAGE)
     told = told.groupBy("range").applyInArrow(lambda g: table(_answers(g, _STARTS)), MESSAGE)
-    return blocks.cogroup(told.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").add(docs.schema["row"])
+    return blocks.cogroup(told.groupBy("block")).applyInArrow(cut, schema)
