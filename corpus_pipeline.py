@@ -24,8 +24,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon learned from ``labels`` does not call toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = learn_lexicon(docs, read_table(spark, sf_dir, "labels"))
     return score_texts(docs, lexicon).where("score < 0.5").select(*COLUMNS)
 
 

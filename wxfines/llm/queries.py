@@ -76,8 +76,7 @@ def _fold_number(folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score of every document; a fifth of the labels is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(_fold_number(5) != 0).select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(_fold_number(5) != 0))
     return score_texts(docs, lexicon).select(
         "doc_id",
         F.coalesce(_fold_number(5) == 0, F.lit(False)).alias("held_out"),

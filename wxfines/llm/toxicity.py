@@ -145,14 +145,16 @@ def _exceptions(labelled: DataFrame, weights: dict[str, float]) -> frozenset[str
     return frozenset(r["phrase"] for r in counts.where("n - toxic >= 3 and n >= 10 * toxic").select("phrase").collect())
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn entries, their weights, exceptions and the threshold from documents with a label.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1). At most MOST_LABELLED of its rows are used, chosen by a hash of the doc_id.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most MOST_LABELLED labels are used, chosen by a
+    hash of the doc_id; rows with nulls are not.
     Entries are chosen one by one: each time the beginning of a word that explains most of the toxic documents left, less
     the clean ones it occurs in; then its own beginnings and continuations are out. Without toxic rows the lexicon is empty, and every text scores 0.
     """
-    labelled = stored(labelled.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED), "labelled")
+    labels = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MOST_LABELLED)
+    labelled = stored(docs.select("doc_id", "text").dropna().join(F.broadcast(labels), "doc_id"), "labelled")
     numbers = dict(labelled.groupBy("toxic").count().collect())
     n_toxic, n_clean = numbers.get(1, 0), numbers.get(0, 0)
     least, common = max(5, NEW_SHARE * n_toxic), max(5, COMMON_SHARE * n_toxic)
