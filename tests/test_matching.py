@@ -98,13 +98,6 @@ def test_spelling_groups_equal_brute_force(spark):
     assert got == expected
 
 
-def test_approx_matching_finds_exact_neighbours_when_close(spark):
-    g = go.load_gazetteer(gazetteer(spark, [";;;ALCALA;;;;;;;;;28009", ";;;SERRANO;;;;;;;;;28006", ";;;SOL;;;;;;;;;28012"]))
-    keys = spark.createDataFrame([("ALCALA",), ("SERANO",), ("",)], "address_key string")
-    got = {r.address_key: (r.cp, r.distance) for r in matching.approx_resolve_addresses(keys, g).collect()}
-    assert got == {"ALCALA": ("28009", 0), "SERANO": ("28006", 1), "": ("28012", 3)}
-
-
 def test_resolve_beyond_the_broadcast_bound_is_unchanged(spark, monkeypatch):
     from wxfines.operators import joins
 

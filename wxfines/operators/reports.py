@@ -179,7 +179,7 @@ def issuer_monthly(stamped: DataFrame) -> DataFrame:
 def fines_by_hour(wide: DataFrame) -> DataFrame:
     """Fines by hour of day (null when the time text is not an hour 0-23)."""
     head = F.substring_index("hora", ".", 1)
-    hour = F.when(head.rlike(r"^[0-9]{1,2}$") & (head.cast("int") <= 23), head.cast("int"))
+    hour = F.when(head.rlike(r"^[0-9]{1,2}\z") & (head.try_cast("int") <= 23), head.try_cast("int"))
     return wide.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("fines"),
         F.sum("importe").alias("amount"),
@@ -301,7 +301,7 @@ def weather_coverage_gaps(gazetteer: DataFrame, accepted_weather: DataFrame, wid
         trim_ctl("cp").alias("cp"), lenient_date("anio", "mes", "dia").alias("day")
     ).where(F.col("day").isNotNull())
     bounds = dated.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    codes = gazetteer.select("cp").distinct().where(F.col("cp").rlike(r"^[0-9]{5}$"))
+    codes = gazetteer.select("cp").distinct().where(F.col("cp").rlike(r"^[0-9]{5}\z"))
     spark = wide.sparkSession
     if bounds["lo"] is None:
         return spark.createDataFrame([], "cp string, day date, fines bigint")

@@ -54,7 +54,7 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of each connected component.
 
     Each round every node takes the smallest label among itself and its neighbours, then
@@ -64,7 +64,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
     labels = materialize(nodes.select(F.col("address_key").alias("node"), F.col("address_key").alias("label")))
     links = materialize(links)
     n_nodes = labels.count()
-    for _ in range(max_rounds):
+    while True:
         sent = join_dimension(
             links, labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src",
             "inner", dim_rows=n_nodes,
@@ -83,7 +83,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
         labels = updated.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
 
 
 def address_spelling_groups(normalized: DataFrame, min_length: int = 5) -> DataFrame:

@@ -85,19 +85,21 @@ def enriched_table(run: Enrichment) -> DataFrame:
     return run.wide.select(*ENRICHED_COLUMNS, "key", "weather_seq", "event_date")
 
 
-def fine_feed_job(lines: DataFrame, sink: str, n: int = 500) -> str:
+def fine_feed_job(lines: DataFrame, sink: str, n: int = 500,
+                  sink_options: dict | None = None) -> str:
     """Publish every n-th data line of each fine report file, trimmed, with key ''."""
-    return publish(fine_ops.fine_feed_records(lines, n), sink)
+    return publish(fine_ops.fine_feed_records(lines, n), sink, sink_options)
 
 
-def weather_feed_job(lines: DataFrame, sink: str, rejects_dir: str) -> str:
+def weather_feed_job(lines: DataFrame, sink: str, rejects_dir: str,
+                     sink_options: dict | None = None) -> str:
     """Publish one keyed record per postal code of each weather line, in seq order per key;
     lines of ten or eleven fields go to ``rejects_dir``."""
     arity = wx_ops.filter_weather_arity(lines).where(F.col("error").isNotNull())
     write_table(
         arity.select("seq", "file", "line_no", "line", F.col("error").alias("reason")), rejects_dir
     )
-    return publish(wx_ops.weather_feed_publish(lines), sink, order_by=["seq", "code_pos"])
+    return publish(wx_ops.weather_feed_publish(lines), sink, sink_options, order_by=["seq", "code_pos"])
 
 
 def dedupe_job(lines: DataFrame, out_dir: str) -> str:

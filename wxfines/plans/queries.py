@@ -41,53 +41,24 @@ def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
     return tables.gazetteer_lines(spark, d)
 
 
-_RUNS: dict[tuple, enrich_ops.Enrichment] = {}
-_VALIDATED: dict[int, DataFrame] = {}
-
-
-def _signature(d: str):
-    """Size and modification time of the three input tables, when they are local files."""
-    sig = []
-    for name in tables.FEED_TABLES:
-        path = tables.table_path(d, name)
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        sig.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
-
-
-def _enrichment(spark: SparkSession, d: str, **kw) -> enrich_ops.Enrichment:
-    """The batch enrichment of ``d``, built once per session and input version.
-
-    Reports are read off one materialised enrichment (memo, weather state and enriched rows),
-    as a pipeline would read its enriched table, instead of re-running geocoding per report.
-    """
-    sig = _signature(d)
-    key = (spark.sparkContext.applicationId, os.path.abspath(d), sig, tuple(sorted(kw.items())))
-    if sig is not None and key in _RUNS:
-        return _RUNS[key]
+def _validated_run(spark: SparkSession, d: str) -> tuple[enrich_ops.Enrichment, DataFrame]:
+    """The enrichment of ``d`` and the validated fine lines it is built from."""
     fines = _fines(spark, d)
     validated = jobs.write_validated_fines(spark, fines, scratch_dir(spark, "fines-validated"))
     run = build_enrichment(
         fines, _weather(spark, d), _gazetteer(spark, d),
-        accepted=enrich_ops.accepted_from_validated(validated), **kw,
+        accepted=enrich_ops.accepted_from_validated(validated),
     )
-    _VALIDATED[id(run)] = validated
-    if sig is not None:
-        _RUNS[key] = run
-    return run
+    return run, validated
 
 
-_WIDE: dict[int, DataFrame] = {}
+def _enrichment(spark: SparkSession, d: str) -> enrich_ops.Enrichment:
+    return _validated_run(spark, d)[0]
 
 
 def _wide(spark: SparkSession, d: str) -> DataFrame:
-    """The enriched rows of ``d`` with every fine field, materialised once for all reports."""
-    run = _enrichment(spark, d)
-    if id(run) not in _WIDE:
-        _WIDE[id(run)] = materialize(run.wide)
-    return _WIDE[id(run)]
+    """The enriched rows of ``d`` with every fine field; a report reads only those it selects."""
+    return _enrichment(spark, d).wide
 
 
 def _accepted(spark: SparkSession, d: str) -> DataFrame:
@@ -206,12 +177,6 @@ def normalize_addresses(spark: SparkSession, d: str) -> DataFrame:
     return _normalized(spark, d).select("seq", "lugar", "address_key")
 
 
-def score_street_candidates(spark: SparkSession, d: str, max_distance: int | None = None) -> DataFrame:
-    return matching.score_street_candidates(
-        _normalized(spark, d), gaz_ops.load_gazetteer(_gazetteer(spark, d)), max_distance
-    )
-
-
 def resolve_distinct_addresses(spark: SparkSession, d: str) -> DataFrame:
     return _enrichment(spark, d).memo
 
@@ -221,15 +186,6 @@ def match_streets(spark: SparkSession, d: str, max_distance: int | None = None)
     return run.matched.select("seq", "address_key", "street", "cp", "distance")
 
 
-def approx_match_streets(spark: SparkSession, d: str) -> DataFrame:
-    """Geocoding with q-gram blocking: seq, address_key, street, cp, distance."""
-    normalized = _normalized(spark, d)
-    memo = matching.approx_resolve_addresses(normalized, gaz_ops.load_gazetteer(_gazetteer(spark, d)))
-    return matching.match_streets(normalized, memo).select(
-        "seq", "address_key", "street", "cp", "distance"
-    )
-
-
 def ambiguous_matches(spark: SparkSession, d: str) -> DataFrame:
     run = _enrichment(spark, d)
     counts = run.accepted.groupBy("address_key").agg(F.count(F.lit(1)).alias("fines"))
@@ -249,17 +205,7 @@ def top_streets_by_fines(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
 
 
 def address_spelling_groups(spark: SparkSession, d: str, min_length: int = 5) -> DataFrame:
-    return spelling.address_spelling_groups(_address_keys(spark, d), min_length)
-
-
-def _address_keys(spark: SparkSession, d: str) -> DataFrame:
-    """Address key of every accepted fine: from the session's materialised enriched rows when
-    they exist, else parsed from the feed."""
-    sig = _signature(d)
-    for key, run in _RUNS.items():
-        if key[:3] == (spark.sparkContext.applicationId, os.path.abspath(d), sig) and id(run) in _WIDE:
-            return _WIDE[id(run)].select("seq", "address_key")
-    return _normalized(spark, d).select("seq", "address_key")
+    return spelling.address_spelling_groups(_normalized(spark, d).select("seq", "address_key"), min_length)
 
 
 # --- weather state ------------------------------------------------------------------------
@@ -287,7 +233,7 @@ def weather_monthly_extremes(spark: SparkSession, d: str) -> DataFrame:
 def weather_coverage_gaps(spark: SparkSession, d: str) -> DataFrame:
     run = _enrichment(spark, d)
     return reports.weather_coverage_gaps(
-        run.gazetteer, wx_ops.accepted_weather(_weather(spark, d)), _wide(spark, d)
+        run.gazetteer, wx_ops.accepted_weather(_weather(spark, d)), run.wide
     )
 
 
@@ -308,10 +254,10 @@ def join_weather(spark: SparkSession, d: str) -> DataFrame:
 def enrich_fines(spark: SparkSession, d: str) -> DataFrame:
     """The flagship job: validate, enrich, write rejects, enriched table and messages."""
     out = scratch_dir(spark, "enrich")
-    run = _enrichment(spark, d)
+    run, validated = _validated_run(spark, d)
     paths = jobs.enrichment_job(
         spark, _fines(spark, d), _weather(spark, d), _gazetteer(spark, d), out,
-        run=run, validated=_VALIDATED.get(id(run)),
+        run=run, validated=validated,
     )
     return spark.read.parquet(paths["enriched"]).select(*ENRICHED_COLUMNS)
 
@@ -358,11 +304,13 @@ def fines_by_weather_band(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rain_effect_by_postcode(spark: SparkSession, d: str) -> DataFrame:
-    return reports.rain_effect_by_postcode(_wide(spark, d), _enrichment(spark, d).latest)
+    run = _enrichment(spark, d)
+    return reports.rain_effect_by_postcode(run.wide, run.latest)
 
 
 def fine_volume_weather_model(spark: SparkSession, d: str) -> DataFrame:
-    return reports.fine_volume_weather_model(_wide(spark, d), _enrichment(spark, d).latest)
+    run = _enrichment(spark, d)
+    return reports.fine_volume_weather_model(run.wide, run.latest)
 
 
 def join_key_skew(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
