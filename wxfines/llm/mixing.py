@@ -82,12 +82,11 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         slices.withColumn("before", before)
         .join(targets, F.col("source").eqNullSafe(F.col("same")))
         .where("before <= rest")
-        .groupBy("same", "source_size", "target", "epochs")
+        .groupBy("same", "source_size", "target", "epochs", "rest")
         .agg(F.max(F.struct("_slice", (F.col("rest") - F.col("before")).alias("left"))).alias("end"))
     )
     docs = docs.join(ends, F.col("source").eqNullSafe(F.col("same")))
     running = F.sum("size").over(Window.partitionBy("source", "_slice").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    chosen = (F.col("_slice") < F.col("end._slice")) | (
-        (F.col("_slice") == F.col("end._slice")) & (running - F.col("size") / 2 <= F.col("end.left")) & (F.col("end.left") > 0)
-    )
+    within = running - F.col("size") / 2 <= F.col("end.left")
+    chosen = (F.col("rest") > 0) & ((F.col("_slice") < F.col("end._slice")) | ((F.col("_slice") == F.col("end._slice")) & within))
     return docs.withColumn("copies", F.col("epochs") + chosen.cast("int")).select(*columns, "size", "source_size", "target", "copies")

@@ -87,11 +87,16 @@ def stored_size(text: str) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def write_shards(docs: DataFrame, shard: Column, path: str) -> None:
-    """Write documents as files under ``path``/shard=k. Each has a size and the block it moves with."""
+def write_shards(docs: DataFrame, shard: Column, path: str) -> DataFrame:
+    """Write documents as files under ``path``/shard=k and read them. Each has a size and the block it moves with."""
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")
     docs = docs.withColumns({"size": stored_size("text"), "block": block, "shard": shard})
+    return _written(docs, path)
+
+
+def _written(docs: DataFrame, path: str) -> DataFrame:
     docs.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)
 
 
 def rebalance(docs: DataFrame, shard: Column, shards: int) -> DataFrame:
@@ -105,8 +110,7 @@ def rebalance(docs: DataFrame, shard: Column, shards: int) -> DataFrame:
     """
     spark = docs.sparkSession
     before, after = new_folder(spark, "shards"), new_folder(spark, "reshards")
-    write_shards(docs, shard.cast("int"), before)
-    stored = spark.read.parquet(before).withColumn("shard", F.col("shard").cast("int"))
+    stored = write_shards(docs, shard.cast("int"), before)
     sizes = {(r["shard"], r["block"]): r["bytes"] for r in stored.groupBy("shard", "block").agg(F.sum("size").alias("bytes")).collect()}
     total = sum(sizes.values())
     capacities = [total // shards + (i < total % shards) for i in range(shards)]
@@ -118,9 +122,7 @@ def rebalance(docs: DataFrame, shard: Column, shards: int) -> DataFrame:
     to = spark.createDataFrame([(s, b, j) for (s, b), j in moves.items()], "shard int, block int, to int")
     changed = stored.where(F.col("shard").isin(giving)).join(F.broadcast(to), ["shard", "block"], "left")
     changed = changed.withColumn("shard", F.coalesce("to", "shard")).drop("to")
-    changed.write.partitionBy("shard").option("compression", "zstd").parquet(after)
-    new = spark.read.parquet(after).withColumn("shard", F.col("shard").cast("int"))
-    return stored.where(~F.col("shard").isin(giving)).unionByName(new)
+    return stored.where(~F.col("shard").isin(giving)).unionByName(_written(changed, after))
 
 
 def with_slots(rows: DataFrame, shard: str, cell: list[str], order: list[str]) -> DataFrame:
