@@ -17,6 +17,7 @@ WINDOW = 32
 # Windows are handled so many at a time, which bounds the arrays of a very long text.
 CHUNK = 1 << 15
 _PLACE = (1 << 16) - 1
+_HASH = (1 << 32) - 1
 
 PART_BYTES = 16 << 20
 # Parts of the id range. Their first ids are broadcast, at most this many; beyond that, parts grow.
@@ -42,7 +43,7 @@ def _minima(hashes: Column) -> Column:
 
 
 def _picks_of_chunk(data: Column, at: Column) -> Column:
-    """The picks (position, hash) of the windows that begin in ``data``, which begins at byte ``at``."""
+    """The picks (position * 2**32 + hash) of the windows that begin in ``data``, which begins at byte ``at``."""
     last = F.greatest(F.octet_length(data) - GRAM + 1, F.lit(1))
     # The place in the low bits makes the last of equal hashes the smallest.
     hashes = F.transform(
@@ -51,7 +52,7 @@ def _picks_of_chunk(data: Column, at: Column) -> Column:
     )
     return F.transform(
         F.array_distinct(bound(hashes, _minima)),
-        lambda v: F.struct((at + _PLACE - 1 - v.bitwiseAND(F.lit(_PLACE))).alias("position"), F.shiftright(v, 16).alias("hash")),
+        lambda v: F.shiftleft((at + _PLACE - 1 - v.bitwiseAND(_PLACE)).cast("long"), 32).bitwiseOR(F.shiftright(v, 16).bitwiseAND(_HASH)),
     )
 
 
@@ -60,10 +61,10 @@ def picks(data: Column, first: Column) -> Column:
     windows = F.greatest(F.octet_length(data) - (GRAM + WINDOW - 2), F.lit(1))
     chunks = F.transform(
         F.sequence(first, F.greatest(windows - 1, first), F.lit(CHUNK)),
-        lambda at: _picks_of_chunk(data.substr(at + 1, F.lit(CHUNK + GRAM + WINDOW - 2)), at),
+        lambda at: bound(data.substr(at + 1, F.lit(CHUNK + GRAM + WINDOW - 2)), lambda chunk: _picks_of_chunk(chunk, at)),
     )
     return F.when(F.octet_length(data) > first, F.array_distinct(F.flatten(chunks))).otherwise(
-        F.array().cast("array<struct<position:int,hash:bigint>>")
+        F.array().cast("array<bigint>")
     )
 
 
@@ -73,9 +74,19 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
+def _hashes(fingerprint: str) -> Column:
+    return F.array_distinct(F.transform(fingerprint, lambda p: p.bitwiseAND(_HASH)))
+
+
+def _pairs(fingerprint: str) -> Column:
+    return F.transform(
+        fingerprint, lambda p: F.struct(F.shiftright(p, 32).cast("int").alias("position"), p.bitwiseAND(_HASH).alias("hash"))
+    ).alias(fingerprint)
+
+
 def as_text(fingerprint: Column) -> Column:
     """``position:hash`` of each pick, in hexadecimal."""
-    return F.array_join(F.transform(fingerprint, lambda p: F.concat(F.hex(p["position"]), F.lit(":"), F.hex(p["hash"].bitwiseAND((1 << 48) - 1)))), " ")
+    return F.array_join(F.transform(fingerprint, lambda p: F.concat(F.hex(p["position"]), F.lit(":"), F.hex(p["hash"]))), " ")
 
 
 def _parts(docs: DataFrame) -> tuple[Column, int]:
@@ -133,21 +144,21 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     # Windows within the part that both versions share are the same, so they are picked from once.
     docs = docs.withColumn("shared", F.greatest(F.octet_length(same) - (GRAM + WINDOW - 2), F.lit(0)))
     head = F.expr(f"substring(cast(text as binary), 1, shared + {GRAM + WINDOW - 2})")
-    none = F.array().cast("array<struct<position:int,hash:bigint>>")
+    none = F.array().cast("array<bigint>")
     docs = docs.withColumn("common", F.when(F.col("shared") > 0, bound(head, lambda b: picks(b, F.lit(0)))).otherwise(none))
 
     def whole(text: str) -> Column:
         return F.array_union("common", bound(F.col(text).cast("binary"), lambda b: picks(b, F.col("shared"))))
 
     docs = docs.withColumn("fingerprint", whole("text")).withColumn("edited_fingerprint", whole("edited"))
-    docs = docs.withColumn("hashes", F.array_distinct("fingerprint.hash"))
+    docs = docs.withColumn("hashes", _hashes("fingerprint"))
     docs = docs.withColumn("next_hashes", F.lead("hashes").over(following))
     return docs.where("not guest").select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
         "edited",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("hashes"), F.array_distinct("edited_fingerprint.hash")).alias("near_edited"),
+        _pairs("fingerprint"),
+        _pairs("edited_fingerprint"),
+        likeness(F.col("hashes"), _hashes("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
     )
