@@ -1,7 +1,8 @@
 """Winnowing fingerprints of texts, with built-in functions only.
 
-Every string of GRAM bytes has a hash. Of each WINDOW neighbouring hashes the smallest is picked, the
-last one on ties, with its position. Two texts that share GRAM + WINDOW - 1 = 47 bytes share a pick.
+A text is read as tokens: words in pieces of at most eight characters, and single characters of scripts that put no spaces
+between words. Every run of GRAM tokens has a hash. Of each WINDOW neighbouring hashes the smallest is picked, the
+last one on ties, with its position. Two texts that share GRAM + WINDOW - 1 = 7 tokens share a pick.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 16
-WINDOW = 32
-# Windows are handled so many at a time, which bounds the arrays of a very long text.
-CHUNK = 1 << 15
-_PLACE = (1 << 16) - 1
+GRAM = 4
+WINDOW = 4
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
+TOKEN = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,8}}"
+_PLACE = (1 << 31) - 1
 _HASH = (1 << 32) - 1
 
 PART_BYTES = 16 << 20
@@ -30,41 +31,27 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _minima(hashes: Column) -> Column:
-    """The smallest of each WINDOW neighbours, by windows that double in width."""
+def picks(text: Column) -> Column:
+    """The picks (position * 2**32 + hash) of all windows of a text, by position."""
 
-    def wider(values: Column, width: int) -> Column:
-        if width == WINDOW:
-            return F.slice(values, 1, F.greatest(F.size(values) - WINDOW + 1, F.lit(1)))
-        halves = F.zip_with(values, F.slice(values, width + 1, F.size(values)), lambda a, b: F.least(a, b))
-        return bound(halves, lambda v: wider(v, 2 * width))
+    def gram_hashes(tokens: Column) -> Column:
+        # The place in the low bits makes the last of equal hashes the smallest.
+        return F.transform(
+            tokens,
+            lambda first, i: F.shiftleft(F.xxhash64(first, *[F.get(tokens, i + k) for k in range(1, GRAM)]).bitwiseAND(_HASH), 31).bitwiseOR(_PLACE - i),
+        )
 
-    return F.when(F.size(hashes) <= WINDOW, F.array(F.array_min(hashes))).otherwise(wider(hashes, 1))
+    def whole(values: Column, width: int) -> Column:
+        """Without the last ones, which have fewer than ``width`` values from their place on; one stays."""
+        return F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))
 
+    def minima(hashes: Column) -> Column:
+        return F.transform(hashes, lambda first, i: F.least(first, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
 
-def _picks_of_chunk(data: Column, at: Column) -> Column:
-    """The picks (position * 2**32 + hash) of the windows that begin in ``data``, which begins at byte ``at``."""
-    last = F.greatest(F.octet_length(data) - GRAM + 1, F.lit(1))
-    # The place in the low bits makes the last of equal hashes the smallest.
-    hashes = F.transform(
-        F.sequence(F.lit(1), last),
-        lambda i: F.xxhash64(data.substr(i, F.lit(GRAM))).bitwiseAND(~_PLACE).bitwiseOR(_PLACE - i),
-    )
+    hashes = bound(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda tokens: whole(gram_hashes(tokens), GRAM))
     return F.transform(
-        F.array_distinct(bound(hashes, _minima)),
-        lambda v: F.shiftleft((at + _PLACE - 1 - v.bitwiseAND(_PLACE)).cast("long"), 32).bitwiseOR(F.shiftright(v, 16).bitwiseAND(_HASH)),
-    )
-
-
-def picks(data: Column, first: Column) -> Column:
-    """The picks of all windows of binary ``data`` that begin at byte ``first`` or later."""
-    windows = F.greatest(F.octet_length(data) - (GRAM + WINDOW - 2), F.lit(1))
-    chunks = F.transform(
-        F.sequence(first, F.greatest(windows - 1, first), F.lit(CHUNK)),
-        lambda at: bound(data.substr(at + 1, F.lit(CHUNK + GRAM + WINDOW - 2)), lambda chunk: _picks_of_chunk(chunk, at)),
-    )
-    return F.when(F.octet_length(data) > first, F.array_distinct(F.flatten(chunks))).otherwise(
-        F.array().cast("array<bigint>")
+        F.array_distinct(whole(bound(hashes, minima), WINDOW)),
+        lambda v: F.shiftleft(_PLACE - v.bitwiseAND(_PLACE), 32).bitwiseOR(F.shiftright(v, 31)),
     )
 
 
@@ -133,24 +120,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     ``n_chars``, ``edited`` (text), ``fingerprint`` and ``edited_fingerprint`` (arrays of position and hash),
     ``near_edited`` and ``near_next`` (likeness to the edited and to the next text, 0 to 1).
 
-    A null text counts as empty; an empty text has an empty fingerprint, which is like another empty
-    one only. A text shorter than GRAM bytes has one pick, its whole.
+    Positions count tokens. A null text counts as empty. A text without tokens has an empty fingerprint, which is like another
+    empty one only. A text of fewer than GRAM tokens has one pick, its whole.
     """
     docs = with_next_text(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
     following = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     third = F.floor(F.char_length("text") / 3).cast("int")
     same = F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 3) as int))")
     docs = docs.withColumn("edited", F.concat(same, F.lead("text", 1, "").over(following).substr(F.lit(1), third)))
-    # Windows within the part that both versions share are the same, so they are picked from once.
-    docs = docs.withColumn("shared", F.greatest(F.octet_length(same) - (GRAM + WINDOW - 2), F.lit(0)))
-    head = F.expr(f"substring(cast(text as binary), 1, shared + {GRAM + WINDOW - 2})")
-    none = F.array().cast("array<bigint>")
-    docs = docs.withColumn("common", F.when(F.col("shared") > 0, bound(head, lambda b: picks(b, F.lit(0)))).otherwise(none))
-
-    def whole(text: str) -> Column:
-        return F.array_union("common", bound(F.col(text).cast("binary"), lambda b: picks(b, F.col("shared"))))
-
-    docs = docs.withColumn("fingerprint", whole("text")).withColumn("edited_fingerprint", whole("edited"))
+    docs = docs.withColumn("fingerprint", picks(F.col("text"))).withColumn("edited_fingerprint", picks(F.col("edited")))
     docs = docs.withColumn("hashes", _hashes("fingerprint"))
     docs = docs.withColumn("next_hashes", F.lead("hashes").over(following))
     return docs.where("not guest").select(
