@@ -94,7 +94,7 @@ def test_fingerprints(docs, rows):
 
 def winnowed(text, picks):
     """The picks of a text by a plain loop. Hashes come from the picks; those of other places are only known to be no pick."""
-    tokens = re.findall(r"[\u3400-\u9fff]|[^ \t-\r\u3400-\u9fff]{1,8}", text)
+    tokens = re.findall(r"[^ \t-\r\u3400-\u9fff]{0,7}[\u3400-\u9fff]|[^ \t-\r\u3400-\u9fff]{1,8}", text)
     n = max(len(tokens) - 3, min(1, len(tokens)))
     known = {p.position: p.hash for p in picks}
     grams = {}

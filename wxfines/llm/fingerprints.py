@@ -1,7 +1,7 @@
 """Winnowing fingerprints of texts, with built-in functions only.
 
-A text is read as tokens: words in pieces of at most eight characters, and single characters of scripts that put no spaces
-between words. Every run of GRAM tokens has a hash. Of each WINDOW neighbouring hashes the smallest is picked, the
+A text is read as tokens: words in pieces of at most eight characters, also cut after each character of scripts that put no
+spaces between words. Every run of GRAM tokens has a hash. Of each WINDOW neighbouring hashes the smallest is picked, the
 last one on ties, with its position. Two texts that share GRAM + WINDOW - 1 = 7 tokens share a pick.
 """
 
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 GRAM = 4
 WINDOW = 4
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
-TOKEN = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,8}}"
+# One lookbehind each: Java tries a joint one at every length.
+CUT = rf"[\x20\x09-\x0D]+|(?<=[{_UNSPACED}])|(?<=\G[^\x20\x09-\x0D]{{8}})"
 _PLACE = (1 << 31) - 1
 _HASH = (1 << 32) - 1
 
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 # Parts of the id range. Their first ids are broadcast, at most this many; beyond that, parts grow.
 MAX_PARTS = 100_000
 QUANTILES = 1000
@@ -41,24 +42,29 @@ def picks(text: Column) -> Column:
             lambda first, i: F.shiftleft(F.xxhash64(first, *[F.get(tokens, i + k) for k in range(1, GRAM)]).bitwiseAND(_HASH), 31).bitwiseOR(_PLACE - i),
         )
 
-    def whole(values: Column, width: int) -> Column:
-        """Without the last ones, which have fewer than ``width`` values from their place on; one stays."""
-        return F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))
+    def complete(values: Column, n: Column, width: int) -> Column:
+        """Without the last of ``n`` values, which have fewer than ``width`` from their place on; one stays."""
+        return F.slice(values, 1, F.greatest(n - (width - 1), F.lit(1)))
 
     def minima(hashes: Column) -> Column:
         return F.transform(hashes, lambda first, i: F.least(first, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
 
-    hashes = bound(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda tokens: whole(gram_hashes(tokens), GRAM))
+    tokens = F.array_remove(F.split(text, CUT), "")
+    hashes = bound(tokens, lambda t: complete(gram_hashes(t), F.size(t), GRAM))
     return F.transform(
-        F.array_distinct(whole(bound(hashes, minima), WINDOW)),
+        bound(hashes, lambda h: F.array_distinct(complete(minima(h), F.size(h), WINDOW))),
         lambda v: F.shiftleft(_PLACE - v.bitwiseAND(_PLACE), 32).bitwiseOR(F.shiftright(v, 31)),
     )
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the hashes of two fingerprints that both have; 1 if both are empty."""
-    every = F.size(F.array_union(a, b))
-    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
+    """Share of the values of two arrays, each without repeats, that both have; 1 if both are empty."""
+
+    def share(both: Column) -> Column:
+        common, n = F.size(F.array_intersect(both["a"], both["b"])), F.size(both["a"]) + F.size(both["b"])
+        return F.when(n == 0, 1.0).otherwise(bound(common, lambda c: c / (n - c)))
+
+    return bound(F.struct(a.alias("a"), b.alias("b")), share)
 
 
 def _hashes(fingerprint: str) -> Column:
