@@ -75,7 +75,7 @@ def score_street_candidates(
     within ``max_distance`` of the address are scored (an equi-join on candidate lengths).
     """
     addrs = keys.select("address_key").distinct()
-    streets = gazetteer.select("street").distinct().withColumn("street_len", F.length("street"))
+    streets = candidate_streets(gazetteer).select("street", "street_rank", "street_len")
     n_streets = streets.count()
     if max_distance is None:
         side = F.broadcast(streets) if n_streets <= joins.MAX_BROADCAST_ROWS else streets
@@ -89,7 +89,7 @@ def score_street_candidates(
         F.explode(F.sequence(F.length("address_key") - k, F.length("address_key") + k))
         .alias("street_len"),
     )
-    pairs = join_dimension(banded, streets, "street_len", "inner", dim_rows=n_streets)
+    pairs = band_join(banded, streets, n_streets)
     d = F.levenshtein("address_key", "street", k)
     return pairs.select("address_key", "street", d.alias("distance")).where(F.col("distance") >= 0)
 
@@ -196,7 +196,7 @@ def ambiguous_matches(keys_with_counts: DataFrame, gazetteer: DataFrame, memo: D
     target = memo.join(keys_with_counts, "address_key").select(
         "address_key", F.col("distance").alias("_min"), F.col("cp").alias("chosen_cp"), "fines"
     )
-    pairs_src = gazetteer.select("street", "cp").withColumn("street_len", F.length("street"))
+    pairs_src = gazetteer.select("street", "cp", "street_rank").withColumn("street_len", F.length("street"))
     n_pairs = pairs_src.count()
     banded = target.select(
         "*",
@@ -204,7 +204,7 @@ def ambiguous_matches(keys_with_counts: DataFrame, gazetteer: DataFrame, memo: D
             F.sequence(F.length("address_key") - F.col("_min"), F.length("address_key") + F.col("_min"))
         ).alias("street_len"),
     )
-    pairs = join_dimension(banded, pairs_src, "street_len", "inner", dim_rows=n_pairs)
+    pairs = band_join(banded, pairs_src, n_pairs)
     at_min = pairs.where(F.levenshtein("address_key", "street") == F.col("_min"))
     return (
         at_min.groupBy("address_key", "_min", "chosen_cp", "fines")
@@ -213,54 +213,3 @@ def ambiguous_matches(keys_with_counts: DataFrame, gazetteer: DataFrame, memo: D
         .select("address_key", F.col("_min").cast("int").alias("distance"), "codes",
                 "chosen_cp", "fines")
     )
-
-
-GRAM = 3
-
-
-def _grams(col, q: int = GRAM):
-    """Distinct character q-grams of a text (the whole text when shorter than q)."""
-    n = F.greatest(F.length(col) - q + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(col, i, q)))
-
-
-def approx_resolve_addresses(keys: DataFrame, gazetteer: DataFrame, q: int = GRAM) -> DataFrame:
-    """Approximate nearest street per distinct address key, by q-gram blocking.
-
-    Each address is scored only against the streets that share the most q-grams with it (an
-    equi-join on grams against the broadcast street-gram index), instead of against every
-    street within a length band. Addresses sharing no gram with any street (empty or very short
-    keys) fall back to the exact search. Faster on large gazetteers; the street found may be
-    farther than the nearest one.
-    """
-    streets = materialize(candidate_streets(gazetteer))
-    n_streets = streets.count()
-    parts = max(default_parallelism(keys) * 4, 8)
-    addrs = materialize(
-        keys.select("address_key").distinct().repartition(parts, "address_key")
-    )
-    street_grams = streets.select("street_rank", "street", F.explode(_grams(F.col("street"), q)).alias("g"))
-    n_grams = street_grams.count()
-    addr_grams = addrs.select("address_key", F.explode(_grams(F.col("address_key"), q)).alias("g"))
-    shared = (
-        join_dimension(addr_grams, street_grams, "g", "inner", dim_rows=n_grams)
-        .groupBy("address_key", "street_rank", "street")
-        .agg(F.count(F.lit(1)).alias("_shared"))
-    )
-    most = shared.groupBy("address_key").agg(F.max("_shared").alias("_top"))
-    cands = shared.join(most, "address_key").where(F.col("_shared") == F.col("_top"))
-    best = cands.groupBy("address_key").agg(
-        F.min(_pack(F.levenshtein("address_key", "street"), F.col("street_rank"))).alias("_best")
-    )
-    decoded = best.select(
-        "address_key",
-        F.shiftright("_best", _RANK_BITS).cast("int").alias("distance"),
-        (F.col("_best") % F.lit(1 << _RANK_BITS)).cast("int").alias("street_rank"),
-    )
-    found = join_dimension(
-        decoded, streets.select("street_rank", "street", "cp"), "street_rank", "inner",
-        dim_rows=n_streets,
-    ).select("address_key", "street", "cp", "distance")
-    found = materialize(found)
-    rest = addrs.join(found, "address_key", "left_anti")
-    return found.unionByName(resolve_addresses(rest, gazetteer))
