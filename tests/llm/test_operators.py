@@ -7,18 +7,21 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wxfines.llm.archives import archive_pages
 from wxfines.llm.components import connected_components
 from wxfines.llm.fingerprints import fingerprint_edits
 from wxfines.llm.language_model import SMOOTHING, score_documents
 from wxfines.llm.mixing import mix_sources
-from wxfines.llm.near_duplicates import near_duplicate_groups
+from wxfines.llm.near_duplicates import BAND, MINIMA, minima, near_duplicate_groups, shingle_sets
 from wxfines.llm.packing import pack_documents
 from wxfines.llm.repeated_passages import remove_repeated_passages
 from wxfines.llm.sharding import cheapest_flow, rebalance, with_slots
 from wxfines.llm.similar_vectors import similar_vectors
+from wxfines.llm.textbytes import text_bytes
 from wxfines.llm.toxicity import learn_lexicon, score_texts
 
 SCHEMA = "doc_id long, text string, source string, block string, size string"
@@ -75,6 +78,29 @@ def test_near_duplicates(docs, rows):
     assert {r.doc_id: (len(sets[r.doc_id]), group[r.doc_id]) for r in got} == {r.doc_id: (r.n_shingles, r.component_id) for r in got}
 
 
+def test_near_duplicates_that_share_few_keys(spark):
+    """Two similar texts share only keys of late bands, and a third text leads each of those keys."""
+
+    def signs(texts):
+        return minima(*shingle_sets(*text_bytes(pa.array(texts)), 1))
+
+    for trial in range(5000):
+        common = [f"c{trial}w{i}" for i in range(80)]
+        pair = [" ".join(common + [f"{side}{trial}w{i}" for i in range(10)]) for side in "ab"]
+        same = np.equal(*signs(pair))
+        bands = np.flatnonzero(same.reshape(-1, BAND).all(1))
+        if len(bands) and bands[0] >= 10:
+            break
+    assert len(bands) and bands[0] >= 10
+    # The words that make up a shared key have that key by themselves.
+    low, words = signs(pair)[0], signs(common)
+    leaders = [" ".join(common[int(np.flatnonzero(words[:, i] == low[i])[0])] for i in range(b * BAND, b * BAND + BAND)) for b in bands]
+    ids = [r.id for r in spark.range(MINIMA).orderBy(F.xxhash64("id")).collect()]
+    rows = [*zip(ids, leaders), *zip(ids[-2:], pair)]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()}
+    assert got[ids[-1]] == got[ids[-2]] == min(ids[-2:])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5), (None, 3)], "a long, b long")
     found = dict(connected_components(links).collect())

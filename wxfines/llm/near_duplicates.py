@@ -8,7 +8,8 @@ the 25 keys with probability 2e-6.
 A band key can be shared by very many near copies, so pairs within a key are not written out.
 First every class is compared with one leader of each of its keys. That settles most groups in
 linear work. Keys that still hold classes of different components are then compared in
-blocks of bounded size, which return only links that connect something new.
+blocks of bounded size, which return only links that connect something new. This takes two passes
+over different bands, so that the second only sees keys that the first has left open.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ MINIMA = 100
 BAND = 4
 # Two sets as similar as 0.8 agree in fewer than 62 of 100 minima with probability 2e-5.
 AGREEING = 62
-# Bands whose keys are compared in full in the second step. A link between two components is
-# missed there with probability 0.5 %, and only if no leader has found another way to it.
-FULL_BANDS = 10
+# The bands of each pass over open keys; together they are all bands. The first ten find all but
+# 0.5 % of the links at a similarity of 0.8.
+PASSES = [(0, 10), (10, MINIMA // BAND)]
 BLOCK = 1024
 
 _random = np.random.default_rng(20231)
@@ -149,6 +150,29 @@ def connecting_links(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
 
+def _open_key_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect components, from the keys in ``placed`` that hold several."""
+    open_keys = (
+        placed.groupBy("band", "key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("band", "key")
+    )
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    return (
+        placed.join(open_keys, ["band", "key"])
+        .withColumn("own", F.pmod(F.xxhash64("node", F.lit(3)), blocks).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("side", F.col("own") > F.col("with"))
+        .withColumn("block", F.least("own", "with"))
+        .withColumn("other", F.greatest("own", "with"))
+        .select("band", "key", "node", "component", "block", "other", "side")
+        .join(sets, "node")
+        .groupBy("band", "key", "block", "other")
+        .applyInArrow(lambda group: connecting_links(group, percent), "a long, b long")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar.
 
@@ -219,29 +243,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Keys that still hold several components, in blocks.
     groups = stored(connected_components(led), "groups")
-    placed = shared.where(F.col("band") < FULL_BANDS).join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    open_keys = (
-        placed.groupBy("band", "key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("band", "key")
-    )
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rest = (
-        placed.join(open_keys, ["band", "key"])
-        .withColumn("own", F.pmod(F.xxhash64("node", F.lit(3)), blocks).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("side", F.col("own") > F.col("with"))
-        .withColumn("block", F.least("own", "with"))
-        .withColumn("other", F.greatest("own", "with"))
-        .select("band", "key", "node", "component", "block", "other", "side")
-        .join(sets, "node")
-        .groupBy("band", "key", "block", "other")
-        .applyInArrow(lambda group: connecting_links(group, percent), "a long, b long")
-    )
-    links = led.toDF("a", "b").unionByName(rest)
-    groups = connected_components(links)
+    for first, end in PASSES:
+        placed = shared.where(F.col("band").between(first, end - 1)).join(groups, "node", "left")
+        rest = _open_key_links(placed.withColumn("component", F.coalesce("component", "node")), sets, percent)
+        groups = stored(connected_components(groups.toDF("a", "b").unionByName(rest)), "groups")
     members = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return signed.join(members, same, "left").select(
         "doc_id",
