@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -18,6 +19,7 @@ from wxfines.llm.language_model import SMOOTHING, score_documents
 from wxfines.llm.mixing import mix_sources
 from wxfines.llm.near_duplicates import BAND, MINIMA, minima, near_duplicate_groups, shingle_sets
 from wxfines.llm.packing import pack_documents
+from wxfines.llm.queries import model_scores
 from wxfines.llm.repeated_passages import remove_repeated_passages
 from wxfines.llm.sharding import cheapest_flow, rebalance, with_slots
 from wxfines.llm.similar_vectors import similar_vectors
@@ -151,6 +153,16 @@ def test_language_model(docs, rows):
         assert got[doc_id].train_tokens == n
 
 
+def test_model_scores_read_two_words_back(spark, tmp_path):
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    train = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2][:40]
+    texts = [*zip(train, ["red big apple", "blue big pear"] * 20), *zip(held_out, ["red big apple", "red big pear"])]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in model_scores(spark, str(tmp_path)).collect()}
+    assert [got[i].held_out for i in held_out] == [True, True]
+    assert got[held_out[0]].score > got[held_out[1]].score + 0.01
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(60, 8))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from wxfines.llm.blocks import MESSAGE, in_blocks, in_order, messages, pack, table, unpacked
 from wxfines.llm.textbytes import mix, slices, text_bytes, word_hashes
 
-SMOOTHING = 1000.0
+# Gives held-out texts the highest probability with contexts of two words.
+SMOOTHING = 100.0
 END = np.uint64(0x5851F42D4C957F2D)
 
 

@@ -111,7 +111,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document; a seventh of them is held out from training."""
-    scores = score_documents(read_table(spark, data_dir, "documents"), _fold_number(7) != 2)
+    """The log10 probability of every document, each word given the two before; a seventh of them is held out from training."""
+    scores = score_documents(read_table(spark, data_dir, "documents"), _fold_number(7) != 2, order=3)
     held_out = F.coalesce(_fold_number(7) == 2, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
