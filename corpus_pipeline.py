@@ -29,10 +29,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group; of rows that repeat a doc_id, one. Documents without an id stay."""
-    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """The row with the smallest doc_id of each group. Documents without an id stay.
+
+    Every row counts by its own text, so different texts under one doc_id all stay.
+    """
+    # Row numbers depend on how the rows are read, so they are stored before they are used.
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = stored(docs.select(*COLUMNS, number.alias("row")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", "doc_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", "row")).alias("first"))
+        .select("first.row")
+    )
+    return rows.join(kept, "row", "left_semi").unionByName(rows.where("row is null")).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
