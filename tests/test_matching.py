@@ -3,6 +3,7 @@
 import random
 
 from conftest import feed, gazetteer
+from pyspark.sql import functions as F
 
 from wxfines.operators import fines as fo
 from wxfines.operators import gazetteer as go
@@ -27,6 +28,20 @@ def _random_words(rng, n, alphabet="ABCDEÑÓ ", lo=0, hi=14):
     return ["".join(rng.choice(alphabet) for _ in range(rng.randint(lo, hi))) for _ in range(n)]
 
 
+def test_gazetteer_is_ranked_in_several_tasks(spark):
+    pairs = sorted({(s, f"29{i % 3}") for i, s in enumerate(_random_words(random.Random(4), 500, lo=1))})
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        g = go.load_gazetteer(gazetteer(spark, [f";;;{s};;;;;;;;;{cp}" for s, cp in pairs]))
+        rows = g.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.street_rank, r.street, r.cp) for r in rows) == [(i, *p) for i, p in enumerate(pairs, 1)]
+    assert len({r.task for r in rows}) > 1
+
+
 def test_resolve_equals_brute_force(spark):
     rng = random.Random(7)
     streets = _random_words(rng, 40, lo=2, hi=12)

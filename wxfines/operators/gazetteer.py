@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxfines.functions.text import field, split_drop_trailing
+from wxfines.session import materialize
 
 STREET_POS = 3
 CP_POS = 12
@@ -43,12 +44,24 @@ def gazetteer_rejects(lines: DataFrame) -> DataFrame:
 def load_gazetteer(lines: DataFrame) -> DataFrame:
     """Distinct valid (street, cp) pairs with ``street_rank`` in ascending (street, cp) order.
 
-    Strings compare by UTF-8 bytes, which is Unicode code point order. The table is fixed for a
-    region (it does not grow with the fines), so the global ranking runs on a small input.
+    Strings compare by UTF-8 bytes, which is Unicode code point order. Pairs are ranked within
+    ranges of that order, each after the pairs of the ranges before it, so no task gets them all.
     """
     pairs = scan_gazetteer(lines).where(F.col("error").isNull()).select("street", "cp").distinct()
-    rank = F.row_number().over(Window.orderBy("street", "cp"))
-    return pairs.select("street", "cp", rank.cast("int").alias("street_rank"))
+    # Ranges may be cut elsewhere when computed again, so they are materialized with their number.
+    ranges = materialize(pairs.repartitionByRange("street", "cp").withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranges.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("street", "cp"))
+    return (
+        ranges.withColumn("_within", within)
+        .join(F.broadcast(starts), "_range")
+        .select("street", "cp", (F.col("_start") + F.col("_within")).cast("int").alias("street_rank"))
+    )
 
 
 def ambiguous_streets(lines: DataFrame) -> DataFrame:
