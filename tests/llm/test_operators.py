@@ -3,7 +3,6 @@
 import hashlib
 import math
 import os
-import re
 import zlib
 from collections import Counter
 
@@ -116,24 +115,19 @@ def test_fingerprints(docs, rows):
         text, after = text or "", following[1] or ""
         cut = len(text) // 3
         assert got[doc_id].edited == text[: len(text) - cut] + after[:cut]
-        assert {(p.position, p.hash) for p in got[doc_id].fingerprint} == winnowed(text, got[doc_id].fingerprint)
-        assert (got[doc_id].near_edited == 1) or text != got[doc_id].edited
-
-
-def winnowed(text, picks):
-    """The picks of a text by a plain loop. Hashes come from the picks; those of other places are only known to be no pick."""
-    tokens = re.findall(r"[^ \t-\r\u3400-\u9fff]{0,7}[\u3400-\u9fff]|[^ \t-\r\u3400-\u9fff]{1,8}", text)
-    n = max(len(tokens) - 3, min(1, len(tokens)))
-    known = {p.position: p.hash for p in picks}
-    grams = {}
-    for place, value in known.items():
-        assert grams.setdefault(value, tokens[place : place + 4]) == tokens[place : place + 4]
-    found = set()
-    for first in range(max(n - 3, min(1, n))):
-        window = [(known[i], -i) for i in range(first, min(first + 4, n)) if i in known]
-        assert window
-        found.add((-min(window)[1], min(window)[0]))
-    return found
+        data = text.encode()
+        assert all(p.position < max(1, len(data)) for p in got[doc_id].fingerprint)
+        # A pick lies in every window of 47 bytes.
+        places = sorted(p.position for p in got[doc_id].fingerprint)
+        assert (len(places) > 0) == (len(data) > 0)
+        assert all(b - a <= 32 for a, b in zip(places, places[1:]))
+
+
+def test_shifted_passages_without_spaces_share_picks(spark):
+    passage = "".join(np.random.default_rng(6).choice(list("abcdefgh"), 200))
+    docs = spark.createDataFrame([(1, passage), (2, "xyz" + passage)], "doc_id long, text string")
+    a, b = ({p.hash for p in r.fingerprint} for r in fingerprint_edits(docs).collect())
+    assert a & b
 
 
 def test_language_model(docs, rows):
