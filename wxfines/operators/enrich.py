@@ -1,8 +1,8 @@
 """Enrichment: each fine with the latest weather of its matched postal code and its own day.
 
-``build_enrichment`` wires the whole batch flow once and exposes every intermediate result, so
-that reports reuse the same materialised gazetteer, address memo and weather state instead of
-recomputing them:
+``geocode_fines`` wires the half that needs no weather, ``build_enrichment`` the whole batch flow.
+Both expose every intermediate result, so that reports reuse the same materialised gazetteer,
+address memo and weather state instead of recomputing them:
 
     weather lines -> arity filter -> strip units -> one record per code -> parse -> latest per key
     fine lines -> parse -> address key -> nearest street (memo) -> code -> key -> left join -> message
@@ -94,16 +94,21 @@ def publish_records(enriched: DataFrame, emit_empty: bool = True) -> DataFrame:
 
 
 @dataclass
-class Enrichment:
-    """Every stage of one batch enrichment run."""
+class Geocoding:
+    """Every stage of one batch geocoding run."""
 
-    fines: DataFrame            # parsed fine records, all data lines, with error
     accepted: DataFrame         # accepted fines with address_key, event_date and fecha
     gazetteer: DataFrame        # ranked (street, cp) pairs, materialised
     memo: DataFrame             # nearest street per distinct address key, materialised
     memo_rows: int
     matched: DataFrame          # accepted fines with street, cp and distance
     keyed: DataFrame            # matched fines with their weather key
+
+
+@dataclass
+class Enrichment(Geocoding):
+    """Every stage of one batch enrichment run."""
+
     latest: DataFrame           # latest weather per key, materialised
     latest_rows: int
     wide: DataFrame             # enriched fines with every fine field kept
@@ -130,6 +135,23 @@ def accepted_from_validated(validated: DataFrame) -> DataFrame:
     )
 
 
+def accepted_from_lines(fine_lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The fines that can be parsed, with address key, event date and fecha."""
+    parsed = fine_ops.parse_fine_lines(fine_lines).where(F.col("error").isNull())
+    return fine_ops.stamp_event_day(
+        matching.normalize_addresses(parsed.drop("bad_fields", "error", "has_all_fields")), tz
+    )
+
+
+def geocode_fines(accepted: DataFrame, gazetteer_lines: DataFrame, max_distance: int | None = None) -> Geocoding:
+    """Find street, postal code and weather key of accepted fines; no weather is read."""
+    gazetteer = materialize(gaz_ops.load_gazetteer(gazetteer_lines))
+    memo = materialize(matching.resolve_addresses(accepted, gazetteer))
+    memo_rows = memo.count()
+    matched = matching.match_streets(accepted, memo, max_distance, memo_rows=memo_rows)
+    return Geocoding(accepted, gazetteer, memo, memo_rows, matched, key_fines(matched))
+
+
 def build_enrichment(
     fine_lines: DataFrame,
     weather_lines: DataFrame,
@@ -143,23 +165,10 @@ def build_enrichment(
     ``accepted`` may be given as the accepted rows of a validated fine table (see
     ``validate_fines``), so that the raw lines are not parsed again.
     """
-    parsed = fine_ops.parse_fine_lines(fine_lines)
     if accepted is None:
-        accepted = fine_ops.stamp_event_day(
-            matching.normalize_addresses(
-                parsed.where(F.col("error").isNull()).drop("bad_fields", "error", "has_all_fields")
-            ),
-            tz,
-        )
-    gazetteer = materialize(gaz_ops.load_gazetteer(gazetteer_lines))
-    memo = materialize(matching.resolve_addresses(accepted, gazetteer))
-    memo_rows = memo.count()
-    matched = matching.match_streets(accepted, memo, max_distance, memo_rows=memo_rows)
-    keyed = key_fines(matched)
+        accepted = accepted_from_lines(fine_lines, tz)
+    run = geocode_fines(accepted, gazetteer_lines, max_distance)
     latest = materialize(wx_ops.latest_weather(weather_lines))
     latest_rows = latest.count()
-    wide = flag_and_finish(join_weather(keyed, latest, latest_rows))
-    return Enrichment(
-        fines=parsed, accepted=accepted, gazetteer=gazetteer, memo=memo, memo_rows=memo_rows,
-        matched=matched, keyed=keyed, latest=latest, latest_rows=latest_rows, wide=wide,
-    )
+    wide = flag_and_finish(join_weather(run.keyed, latest, latest_rows))
+    return Enrichment(**vars(run), latest=latest, latest_rows=latest_rows, wide=wide)

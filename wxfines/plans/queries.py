@@ -41,17 +41,26 @@ def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
     return tables.gazetteer_lines(spark, d)
 
 
+def _validated(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.write_validated_fines(spark, _fines(spark, d), scratch_dir(spark, "fines-validated"))
+
+
 def _validated_run(spark: SparkSession, d: str) -> tuple[enrich_ops.Enrichment, DataFrame]:
     """The enrichment of ``d`` and the validated fine lines it is built from."""
-    fines = _fines(spark, d)
-    validated = jobs.write_validated_fines(spark, fines, scratch_dir(spark, "fines-validated"))
+    validated = _validated(spark, d)
     run = build_enrichment(
-        fines, _weather(spark, d), _gazetteer(spark, d),
+        _fines(spark, d), _weather(spark, d), _gazetteer(spark, d),
         accepted=enrich_ops.accepted_from_validated(validated),
     )
     return run, validated
 
 
+def _geocoding(spark: SparkSession, d: str, max_distance: int | None = None) -> enrich_ops.Geocoding:
+    """The geocoded fines of ``d``; works without a weather table."""
+    accepted = enrich_ops.accepted_from_validated(_validated(spark, d))
+    return enrich_ops.geocode_fines(accepted, _gazetteer(spark, d), max_distance)
+
+
 def _enrichment(spark: SparkSession, d: str) -> enrich_ops.Enrichment:
     return _validated_run(spark, d)[0]
 
@@ -178,30 +187,31 @@ def normalize_addresses(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resolve_distinct_addresses(spark: SparkSession, d: str) -> DataFrame:
-    return _enrichment(spark, d).memo
+    return _geocoding(spark, d).memo
 
 
 def match_streets(spark: SparkSession, d: str, max_distance: int | None = None) -> DataFrame:
-    run = _enrichment(spark, d, max_distance=max_distance)
+    """Each fine's nearest street and its code, if near enough (and within ``max_distance``)."""
+    run = _geocoding(spark, d, max_distance)
     return run.matched.select("seq", "address_key", "street", "cp", "distance")
 
 
 def ambiguous_matches(spark: SparkSession, d: str) -> DataFrame:
-    run = _enrichment(spark, d)
+    run = _geocoding(spark, d)
     counts = run.accepted.groupBy("address_key").agg(F.count(F.lit(1)).alias("fines"))
     return matching.ambiguous_matches(counts, run.gazetteer, run.memo)
 
 
 def unmatched_addresses(spark: SparkSession, d: str) -> DataFrame:
-    return reports.unmatched_addresses(_enrichment(spark, d).matched)
+    return reports.unmatched_addresses(_geocoding(spark, d).matched)
 
 
 def match_distance_histogram(spark: SparkSession, d: str) -> DataFrame:
-    return reports.match_distance_histogram(_enrichment(spark, d).matched)
+    return reports.match_distance_histogram(_geocoding(spark, d).matched)
 
 
 def top_streets_by_fines(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
-    return reports.top_streets_by_fines(_enrichment(spark, d).matched, k)
+    return reports.top_streets_by_fines(_geocoding(spark, d).matched, k)
 
 
 def address_spelling_groups(spark: SparkSession, d: str, min_length: int = 5) -> DataFrame:
@@ -240,7 +250,7 @@ def weather_coverage_gaps(spark: SparkSession, d: str) -> DataFrame:
 # --- enrichment -----------------------------------------------------------------------------
 
 def key_fines(spark: SparkSession, d: str) -> DataFrame:
-    return _enrichment(spark, d).keyed.select(
+    return _geocoding(spark, d).keyed.select(
         "seq", "key", "cp", "anio", "mes", "dia", "importe", "puntos"
     )
 
@@ -314,7 +324,7 @@ def fine_volume_weather_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def join_key_skew(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
-    return reports.join_key_skew(_enrichment(spark, d).keyed, k)
+    return reports.join_key_skew(_geocoding(spark, d).keyed, k)
 
 
 def top_offences(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
