@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxfines.llm.archives import archive_pages
+from wxfines.llm.contamination import find_items
 from wxfines.llm.fingerprints import as_text, fingerprint_edits
 from wxfines.llm.language_model import score_documents
+from wxfines.llm.lexical_search import rank_documents
 from wxfines.llm.mixing import mix_sources
 from wxfines.llm.near_duplicates import near_duplicate_groups
 from wxfines.llm.packing import pack_documents
 from wxfines.llm.repeated_passages import remove_repeated_passages
 from wxfines.llm.sharding import rebalance, with_slots
 from wxfines.llm.similar_vectors import similar_vectors
+from wxfines.llm.storage import stored
 from wxfines.llm.toxicity import learn_lexicon, score_texts
+from wxfines.llm.vector_codes import encode_vectors, learn_codebooks, usable
 from wxfines.sources.tables import read_table
 
 
@@ -115,3 +120,34 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_documents(read_table(spark, data_dir, "documents"), _fold_number(7) != 2, order=3)
     held_out = F.coalesce(_fold_number(7) == 2, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def item_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every usable embedding, with its error and that of its label."""
+    vectors = usable(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = learn_codebooks(vectors)
+    coded = stored(encode_vectors(vectors, books), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code")
+    return coded.join(labels, coded["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is copied from benchmark items, in runs of ten words or more."""
+    found = find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -76,9 +76,12 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, A-Z in lower case, and the number of words of each text."""
-    solid = ~_IS_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, A-Z in lower case, and the number of words of each text.
+
+    ``separator`` tells for each byte whether it separates words.
+    """
+    solid = ~separator[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     ends = np.zeros(len(data) + 1, bool)
