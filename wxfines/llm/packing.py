@@ -10,9 +10,11 @@ Each task packs its own documents, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ from wxfines.llm.textbytes import slices, text_bytes
 
 # Tokens packed together, which bounds a task's memory, and words whose tokens a task remembers.
 BATCH_TOKENS = 1 << 22
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
+JOINED_WORDS = 500
+MARKS = tuple(".,;:!?")
 # Lengths that complete a pair to a triple: the most frequent ones.
 THIRDS = 24
 
@@ -39,18 +43,55 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        # Which ids end a run of letters or of other characters; none if the tokenizer does not mark ends.
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.folds = self.tokenizer.encode("ABC").ids == self.tokenizer.encode("abc").ids
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those of letters and perhaps a punctuation mark share the ids of their letters."""
+        plain = {w: parts for w in words if (parts := _letters_and_mark(w, self.folds))} if self.ends.any() else {}
+        self._learn_letters(list({letters for letters, _ in plain.values()} - self.known.keys()))
+        self._learn_each([w for w in words if w not in plain] + [m for m in {mark for _, mark in plain.values()} if m not in self.known])
+        self.known.update((w, self.known[letters] + self.known[mark]) for w, (letters, mark) in plain.items())
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters many at a time, which takes half as long as one by one."""
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(part):
+                data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.known.update(zip(part, (data[a:b] for a, b in zip(cuts[:-1], cuts[1:]))))
+            else:
+                self._learn_each(part)
+
+    def _learn_each(self, words: list[str]) -> None:
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            for word, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.known[word] = np.array(code.ids, np.uint32).tobytes()
+
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of different words. When too many are known, those not seen for long are forgotten."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        missing = [w for w in words if w not in self.known]
+        again = [w for w in missing if w in self.older]
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn([w for w in missing if w not in self.known] if again else missing)
+        return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the number of ids of each."""
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, np.uint32).tobytes()
-        parts = [self.known[w] for w in distinct] + [np.uint32(end).tobytes()]
+        parts = [*self._recall(distinct), np.uint32(end).tobytes()]
         flat = np.frombuffer(b"".join(parts), np.uint32)
         size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         start = np.cumsum(size) - size
@@ -62,6 +103,20 @@ class WordTokens:
         return ids, np.diff(sums[np.concatenate([[0], np.cumsum(per_text + 1)])])
 
 
+def _letters_and_mark(word: str, fold: bool) -> tuple[str, str] | None:
+    """A word's letters and the punctuation mark after them, or '' for none; nothing for other words."""
+    letters, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
+    if not letters.isalpha() or (mark and not letters[-1].isascii()):
+        return None
+    return (letters.lower() if fold and letters.isascii() else letters), mark
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The tokenizer and the words it knows, kept for the next task of the same Python process."""
+    return WordTokens(tokenizer_json)
+
+
 def filling_combinations(counts: np.ndarray) -> np.ndarray:
     """Rows of three lengths (0: none) that occur and add up to a full sequence. counts: by length, 0 to full."""
     full = len(counts) - 1
@@ -153,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, full: int = 2048, end:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(vocabulary.value)
+        tokens = word_tokens(vocabulary.value)
         first = TaskContext.get().partitionId() << 32
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
