@@ -49,8 +49,9 @@ def words_of(text):
     return [w.decode("utf-8") for w in (text or "").encode().lower().split()]
 
 
-def test_repeated_passages(docs, rows):
-    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+@pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
+def test_repeated_passages(docs, rows, block_bytes):
+    got = {r.doc_id: r for r in remove_repeated_passages(docs, block_bytes=block_bytes).collect()}
     seen = set()
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -130,21 +131,27 @@ def test_shifted_passages_without_spaces_share_picks(spark):
     assert a & b
 
 
-def test_language_model(docs, rows):
-    train = [words_of(r[1]) + [None] for r in rows if r[0] % 2 == 0]
-    single = Counter(w for t in train for w in t)
-    pairs = Counter(p for t in train for p in zip(t, t[1:]))
-    n, kinds = sum(single.values()), len(single)
-    got = {r.doc_id: r for r in score_documents(docs, docs.doc_id % 2 == 0).collect()}
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model(docs, rows, order):
+    counts = Counter()
     for doc_id, text, *_ in rows:
-        score, before = 0.0, None
-        for word in [*words_of(text), None]:
-            p = (single[word] + 1) / (n + kinds + 1)
-            if before is not None and single[before]:
-                p = (pairs[before, word] + SMOOTHING * p) / (single[before] + SMOOTHING)
-            score, before = score + math.log10(p), word
-        assert got[doc_id].score == pytest.approx(score, rel=1e-6)
-        assert got[doc_id].train_tokens == n
+        words = [*words_of(text), None]
+        if doc_id % 2 == 0:
+            counts.update(tuple(words[i : i + n]) for n in range(1, order + 1) for i in range(len(words) - n + 1))
+    single = [c for gram, c in counts.items() if len(gram) == 1]
+    got = {r.doc_id: r for r in score_documents(docs, docs.doc_id % 2 == 0, order, block_bytes=5000).collect()}
+    for doc_id, text, *_ in rows:
+        words, score = [*words_of(text), None], 0.0
+        for i, word in enumerate(words):
+            p = (counts[(word,)] + 1) / (sum(single) + len(single) + 1)
+            for n in range(1, min(order, i + 1)):
+                context = tuple(words[i - n : i])
+                if counts[context]:
+                    p = (counts[(*context, word)] + SMOOTHING * p) / (counts[context] + SMOOTHING)
+            score += math.log10(p)
+        assert got[doc_id].score == pytest.approx(score, rel=1e-9)
+        assert got[doc_id].train_tokens == sum(single)
+        assert got[doc_id].n_known == sum(counts[(w,)] > 0 for w in words)
 
 
 def test_model_scores_read_two_words_back(spark, tmp_path):

@@ -5,7 +5,7 @@ it occurs, or where first. One row per occurrence would be many times larger tha
 documents are dealt into blocks of bounded size. A block sends the sorted hashes of what it
 holds, each once and packed, to the tasks that own the hash ranges. Those answer every block with one value for
 each hash, in the order sent. No task ever sees more than a block or a hash range, however
-often a string is repeated.
+often a string is repeated. A message holds at least one hash, so there are never more messages than hashes.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 # One packed message: from or to a block, about the hashes of one range; ``kind`` tells steps apart.
 MESSAGE = "block int, range int, kind int, keys binary, notes binary, values binary"
@@ -42,7 +43,22 @@ def in_order(group: pa.Table) -> pa.Table:
 
 
 def pack(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
+    """The bytes of an array: first the lowest of all values, then the next. Shuffles compress them better so."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: pa.Buffer, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys as differences, whose highest bytes are mostly 0."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def messages(block: int, kind: int, ranges: int, keys: np.ndarray, *facts: np.ndarray | None) -> list[tuple]:
@@ -55,7 +71,7 @@ def messages(block: int, kind: int, ranges: int, keys: np.ndarray, *facts: np.nd
         return None if array is None else pack(array[a:b])
 
     return [
-        (block, int(owner[a]), kind, part(keys, a, b), part(notes, a, b), part(values, a, b))
+        (block, int(owner[a]), kind, pack_keys(keys[a:b]), part(notes, a, b), part(values, a, b))
         for a, b in zip(cuts[:-1], cuts[1:])
     ]
 
@@ -66,7 +82,16 @@ def table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=MESSAGE_NAMES)
 
 
+def of_kind(group: pa.Table, kind: int) -> pa.Table:
+    return group.filter(pc.equal(group["kind"], kind))
+
+
+def buffers(group: pa.Table, name: str) -> list[pa.Buffer]:
+    """The packed arrays of a column, without copies."""
+    return [value.as_buffer() for value in group[name]]
+
+
 def unpacked(group: pa.Table, kind: int, name: str, dtype: type) -> np.ndarray:
     """The values of one kind of message in one array, by hash range."""
-    rows = [(r, v) for k, r, v in zip(group["kind"].to_pylist(), group["range"].to_pylist(), group[name].to_pylist()) if k == kind]
-    return np.frombuffer(b"".join(v for _, v in sorted(rows, key=lambda x: x[0])), dtype)
+    rows = of_kind(group, kind).sort_by("range")
+    return np.concatenate([np.zeros(0, dtype), *(unpack(b, dtype) for b in buffers(rows, name))])

@@ -6,19 +6,21 @@ With c(h, w) occurrences of w after h, the probability is (c(h, w) + S * p(w | s
 of h weighs S / (c(h) + S). Without context it is (c(w) + 1) / (N + V + 1) for N training tokens of V kinds.
 
 The automaton of a large corpus fits in no single task. Each block of documents therefore gets only the states and arcs that its own
-texts can reach: it sends its n-grams and receives their counts over all training documents.
+texts can reach: it sends its n-grams and receives their counts in the training documents of other blocks. Short ones go first. If
+a context occurs nowhere else, the block knows all that follows it and need not ask.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxfines.llm.blocks import MESSAGE, in_blocks, in_order, messages, pack, table, unpacked
+from wxfines.llm.blocks import BLOCK_BYTES, MESSAGE, buffers, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys, unpacked
 from wxfines.llm.textbytes import mix, slices, text_bytes, word_hashes
 
 # Gives held-out texts the highest probability with contexts of two words.
@@ -45,7 +47,7 @@ class Grams:
             lines.append(counts)
         words, self.lengths = np.concatenate(parts), np.concatenate(lines)
         train = np.repeat(group["train"].to_numpy(), self.lengths)
-        place = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        place = self.place = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         self.keys, self.counts, self.which = [], [], []
         grams = words
         for n in range(1, order + 1):
@@ -57,6 +59,27 @@ class Grams:
             self.which.append(which)
             self.counts.append(np.bincount(which, train, len(keys)).astype(np.uint32))
 
+    def open(self, n: int, elsewhere: list[np.ndarray]) -> np.ndarray:
+        """Which n-grams may occur in other blocks: those whose context does. ``elsewhere`` has the answers about all shorter ones."""
+        if n == 1:
+            return np.ones(len(self.keys[0]), bool)
+        follows = np.append(False, elsewhere[n - 2][self.which[n - 2]][:-1] > 0) & (self.place >= n - 1)
+        found = np.zeros(len(self.keys[n - 1]), bool)
+        found[self.which[n - 1][follows]] = True
+        return found
+
+    def answers(self, told: pa.Table, order: int) -> list[np.ndarray]:
+        """For every length up to ``order``, the answers about all n-grams of this block.
+
+        An answer is twice the count in the training documents of other blocks, plus 1 if another block has the n-gram at all.
+        """
+        out: list[np.ndarray] = []
+        for n in range(1, order + 1):
+            answers = np.zeros(len(self.keys[n - 1]), np.uint64)
+            answers[self.open(n, out)] = unpacked(told, n, "values", np.uint64)
+            out.append(answers)
+        return out
+
 
 def log_probabilities(grams: Grams, totals: list[np.ndarray], n_train: int, n_kinds: int) -> np.ndarray:
     """log10 of the probability of every token, given the words before it.
@@ -67,27 +90,29 @@ def log_probabilities(grams: Grams, totals: list[np.ndarray], n_train: int, n_ki
     """
     seen = totals[0][grams.which[0]].astype(float)
     weight = (seen + 1) / (n_train + n_kinds + 1)
-    place = np.arange(len(weight)) - np.repeat(np.cumsum(grams.lengths) - grams.lengths, grams.lengths)
     for n in range(2, len(totals) + 1):
         # The state that a token is read from: the (n-1)-gram that ends one token earlier.
         state = np.concatenate([[0.0], totals[n - 2][grams.which[n - 2]][:-1]])
-        state[place < n - 1] = 0
+        state[grams.place < n - 1] = 0
         arc = totals[n - 1][grams.which[n - 1]]
         weight = np.where(state > 0, (arc + SMOOTHING * weight) / (state + SMOOTHING), weight)
     return np.log10(weight)
 
 
-def _summed(group: pa.Table) -> pa.Table:
-    """The total count of each n-gram, for every block that asked for it."""
-    out = []
-    for kind in sorted(set(group["kind"].to_pylist())):
-        rows = [r for r in group.to_pylist() if r["kind"] == kind]
-        keys = [np.frombuffer(r["keys"], np.uint64 if kind == 1 else np.uint32) for r in rows]
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, np.concatenate([np.frombuffer(r["values"], np.uint32) for r in rows]))[which].astype(np.uint32)
-        cuts = np.cumsum([0, *map(len, keys)])
-        out += [(r["block"], r["range"], kind, None, None, pack(totals[a:b])) for r, a, b in zip(rows, cuts[:-1], cuts[1:])]
-    return table(out)
+def _summed(group: pa.Table, kind: int) -> pa.Table:
+    """For each n-gram of each message of a kind, the answer about all other blocks. Messages of other kinds pass unchanged."""
+    rows = of_kind(group, kind)
+    passed = group.filter(pc.not_equal(group["kind"], kind))
+    if not len(rows):
+        return passed
+    keys = [unpack_keys(b) for b in buffers(rows, "keys")]
+    own = np.concatenate([unpack(b, np.uint32) for b in buffers(rows, "values")])
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    others = (np.bincount(which, own)[which] - own).astype(np.uint64)
+    others = 2 * others + (np.bincount(which)[which] > 1)
+    cuts = np.cumsum([0, *map(len, keys)])
+    told = zip(rows["block"].to_pylist(), rows["range"].to_pylist(), cuts[:-1], cuts[1:])
+    return pa.concat_tables([passed, table([(block, range_, kind, None, None, pack(others[a:b])) for block, range_, a, b in told])])
 
 
 def _training_numbers(docs: DataFrame) -> tuple[int, int]:
@@ -106,41 +131,52 @@ def _training_numbers(docs: DataFrame) -> tuple[int, int]:
     return found[0] or 0, found[1]
 
 
-def score_documents(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every document with a model of those where ``train`` is true.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are only seen by ``train``. Tokens are words in lower case (A-Z), then an end. Returns one row per
     document: ``doc_id``, ``train``, ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (log10 probability with single words and
     add-one smoothing) and ``score`` (with contexts of up to ``order`` - 1 words).
 
-    A null text is empty: its only token is the end. Counts of single words are exact. Those of longer n-grams are kept by 32 bits of their hash
-    within a hash range, where one in some ten thousand shares its count with another.
+    A null text is empty: its only token is the end. Rows that repeat a doc_id are scored each by itself. N-grams are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     n_train, n_kinds = _training_numbers(docs)
-    dealt, n_blocks = in_blocks(docs.select("doc_id", "text", "train"))
+    dealt, n_blocks = in_blocks(docs.select("doc_id", "text", "train"), block_bytes)
     ranges = max(n_blocks, 8)
     blocks = dealt.groupBy("block")
 
-    def ask(group: pa.Table) -> pa.Table:
-        grams = Grams(in_order(group), order)
-        block, rows = group["block"][0].as_py(), []
-        for n, (keys, counts) in enumerate(zip(grams.keys, grams.counts), 1):
-            sent = messages(block, n, ranges, keys, None, counts)
-            rows += sent if n == 1 else [(b, r, k, pack(np.frombuffer(key, np.uint64).astype(np.uint32)), None, v) for b, r, k, key, _, v in sent]
-        return table(rows)
+    def ask(n: int) -> Callable[..., pa.Table]:
+        """A function that sends a block's n-grams, and passes on what it was told about shorter ones."""
+
+        def send(group: pa.Table, told: pa.Table) -> pa.Table:
+            block, grams = group["block"][0].as_py(), Grams(in_order(group), n)
+            elsewhere = grams.answers(told, n - 1)
+            chosen = grams.open(n, elsewhere)
+            kept = [(block, block % ranges, k, None, None, pack(unpacked(told, k, "values", np.uint64))) for k in range(1, n)]
+            return table(kept + messages(block, n, ranges, grams.keys[n - 1][chosen], None, grams.counts[n - 1][chosen]))
+
+        return send
 
     def score(group: pa.Table, told: pa.Table) -> pa.Table:
         group = in_order(group)
         grams = Grams(group, order)
-        totals = [unpacked(told, n, "values", np.uint32) for n in range(1, order + 1)]
+        totals = [own + others // np.uint64(2) for own, others in zip(grams.counts, grams.answers(told, order))]
         ends = np.cumsum(grams.lengths) - grams.lengths
         known = totals[0][grams.which[0]]
         base = np.log10((known + 1.0) / (n_train + n_kinds + 1))
         columns = [np.add.reduceat(x, ends) for x in ((known > 0).astype(np.int64), base, log_probabilities(grams, totals, n_train, n_kinds))]
         return pa.table([group["doc_id"], group["train"], pa.array(grams.lengths), *map(pa.array, columns)], names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
 
-    told = blocks.applyInArrow(ask, MESSAGE).groupBy("range").applyInArrow(_summed, MESSAGE)
+    def answer(n: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda group: _summed(group, n)
+
+    first = ask(1)
+    asked = blocks.applyInArrow(lambda group: first(group, table([])), MESSAGE)
+    told = asked.groupBy("range").applyInArrow(answer(1), MESSAGE)
+    for n in range(2, order + 1):
+        asked = blocks.cogroup(told.groupBy("block")).applyInArrow(ask(n), MESSAGE)
+        told = asked.groupBy("range").applyInArrow(answer(n), MESSAGE)
     scored = blocks.cogroup(told.groupBy("block")).applyInArrow(
         score, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
     )

@@ -17,11 +17,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wxfines.llm.blocks import MESSAGE, in_blocks, in_order, messages, pack, table, unpacked
+from wxfines.llm.blocks import BLOCK_BYTES, MESSAGE, buffers, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys, unpacked
 from wxfines.llm.textbytes import prefix_sums, span_hashes, text_bytes
 
 CHUNK = 1 << 17
@@ -105,20 +106,22 @@ def _owner_ids(ids: pa.ChunkedArray, offsets: np.ndarray, positions: np.ndarray)
     return ids[np.searchsorted(offsets, positions, "right") - 1] if len(positions) else np.zeros(0, np.int64)
 
 
+def _answers(group: pa.Table, kind: int) -> pa.Table:
+    """For each hash of each message: has an earlier document sent it, and did its anchor come with other bytes?
 
-
-def _answers(group: pa.Table, kind: int) -> list[tuple]:
-    """For each hash of each message: has an earlier document sent it, and did its anchor come with other bytes?"""
-    rows = [r for r in group.to_pylist() if r["kind"] == kind]
-    passed = [(r["block"], r["range"], r["kind"], None, None, r["values"]) for r in group.to_pylist() if r["kind"] != kind]
-    if not rows:
+    Messages of other kinds pass unchanged.
+    """
+    rows = of_kind(group, kind)
+    passed = group.filter(pc.not_equal(group["kind"], kind))
+    if not len(rows):
         return passed
-    keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+    keys = [unpack_keys(b) for b in buffers(rows, "keys")]
     sizes = [len(k) for k in keys]
     keys = np.concatenate(keys)
-    ids = np.concatenate([np.frombuffer(r["values"], np.int64) for r in rows])
-    blocks = np.repeat([r["block"] for r in rows], sizes)
-    detail = np.concatenate([np.frombuffer(r["notes"], np.uint64) for r in rows]) if rows[0]["notes"] else np.zeros(len(keys), np.uint64)
+    ids = np.concatenate([unpack(b, np.int64) for b in buffers(rows, "values")])
+    blocks = np.repeat(rows["block"].to_numpy(), sizes)
+    noted = rows["notes"].null_count == 0
+    detail = np.concatenate([unpack(b, np.uint64) for b in buffers(rows, "notes")]) if noted else np.zeros(len(keys), np.uint64)
     order = np.lexsort((blocks, ids, detail, keys))
     k, d = keys[order], detail[order]
     new_key = np.ones(len(order), bool)
@@ -129,7 +132,8 @@ def _answers(group: pa.Table, kind: int) -> list[tuple]:
     flags = np.empty(len(order), np.uint8)
     flags[order] = np.where(new, 0, _FIRST_ELSEWHERE) | np.where(np.bincount(of_key, new)[of_key] > 1, _OTHER_BYTES, 0)
     cuts = np.cumsum([0, *sizes])
-    return passed + [(r["block"], r["range"], kind, None, None, pack(flags[a:b])) for r, a, b in zip(rows, cuts[:-1], cuts[1:])]
+    told = zip(rows["block"].to_pylist(), rows["range"].to_pylist(), cuts[:-1], cuts[1:])
+    return pa.concat_tables([passed, table([(block, range_, kind, None, None, pack(flags[a:b])) for block, range_, a, b in told])])
 
 
 def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -141,7 +145,7 @@ def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 100, whole_characters: bool = False, others: Sequence[str] = ()
+    docs: DataFrame, length: int = 100, whole_characters: bool = False, others: Sequence[str] = (), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts earlier.
 
@@ -156,7 +160,8 @@ def remove_repeated_passages(
     doc_id, that with the smaller text comes first; of equal rows, either.
     """
     docs, n_blocks = in_blocks(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(0).alias("_"), *others).alias("row"))
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(0).alias("_"), *others).alias("row")),
+        block_bytes,
     )
     ranges = max(n_blocks, 8)
     blocks = docs.groupBy("block")
@@ -211,8 +216,8 @@ def remove_repeated_passages(
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
         )
 
-    told = blocks.applyInArrow(send_runs, MESSAGE).groupBy("range").applyInArrow(lambda g: table(_answers(g, _RUNS)), MESSAGE)
+    told = blocks.applyInArrow(send_runs, MESSAGE).groupBy("range").applyInArrow(lambda g: _answers(g, _RUNS), MESSAGE)
     told = blocks.cogroup(told.groupBy("block")).applyInArrow(send_starts, MESSAGE)
-    told = told.groupBy("range").applyInArrow(lambda g: table(_answers(g, _STARTS)), MESSAGE)
+    told = told.groupBy("range").applyInArrow(lambda g: _answers(g, _STARTS), MESSAGE)
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").add(docs.schema["row"])
     return blocks.cogroup(told.groupBy("block")).applyInArrow(cut, schema)
