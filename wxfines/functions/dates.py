@@ -52,3 +52,8 @@ def epoch_millis_text(event_date: Column | str, tz: str = "UTC") -> Column:
         )
         millis = F.unix_millis(midnight)
     return millis.cast("string")
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(moment)) / 86_400).cast("int"))

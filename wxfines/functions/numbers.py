@@ -11,6 +11,8 @@ from wxfines.functions.text import col_, trim_ctl
 # Decimal commas, units, NaN and Infinity do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Digits with an optional sign and an optional decimal point or comma.
+COORDINATE_PATTERN = r"^[+-]?([0-9]{1,18}([.,][0-9]*)?|[.,][0-9]+)\z"
 _DOUBLE_MAX = 1.7976931348623157e308
 
 
@@ -32,3 +34,9 @@ def integer_or_null(text: Column | str) -> Column:
     """Trimmed text as a long when it is an optionally signed integer, else null."""
     t = trim_ctl(col_(text))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
+
+
+def coordinate_or_null(text: Column | str) -> Column:
+    """Trimmed text as an exact decimal when it is a plain number (decimal point or comma, no exponent), else null."""
+    t = trim_ctl(col_(text))
+    return F.when(t.rlike(COORDINATE_PATTERN), F.replace(t, F.lit(","), F.lit(".")).try_cast("decimal(38,20)"))

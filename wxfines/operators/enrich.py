@@ -11,6 +11,7 @@ address memo and weather state instead of recomputing them:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -87,9 +88,9 @@ def encode_message(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("value", F.when(ok, body).otherwise(F.lit("")))
 
 
-def publish_records(enriched: DataFrame, emit_empty: bool = True) -> DataFrame:
-    """Output records of the message feed: seq, key '', value (JSON or '')."""
-    out = encode_message(enriched).select("seq", F.lit("").alias("key"), "value")
+def publish_records(enriched: DataFrame, emit_empty: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Output records of the message feed: seq, key '', value (JSON or ''), and the columns named in ``keep``."""
+    out = encode_message(enriched).select("seq", F.lit("").alias("key"), "value", *keep)
     return out if emit_empty else out.where(F.col("value") != "")
 
 

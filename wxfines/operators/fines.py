@@ -226,6 +226,13 @@ def fine_feed_records(lines: DataFrame, n: int = 500) -> DataFrame:
     )
 
 
+def fine_records(lines: DataFrame) -> DataFrame:
+    """The whole fine feed as records: each delivered line once, trimmed, keyed by '', with its first arrival."""
+    return dedupe_fine_deliveries(lines).select(
+        "seq", "received", "file", "line_no", F.lit("").alias("key"), trim_ctl("line").alias("value")
+    )
+
+
 def feed_file_audit(lines: DataFrame) -> DataFrame:
     """Per fine report file: rows, data rows, re-deliveries, accepted and rejected lines,
     the range of event dates of accepted lines and the first arrival."""

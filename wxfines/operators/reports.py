@@ -10,8 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxfines.functions.dates import lenient_date, utc_date
 from wxfines.functions.numbers import integer_or_null
+from wxfines.functions.text import trim_ctl
 from wxfines.operators.enrich import STATUS_MATCHED
+from wxfines.operators.joins import join_dimension
+from wxfines.operators.places import code_days
+
 
 def _matched():
     return F.col("match_status") == STATUS_MATCHED
@@ -188,17 +193,18 @@ def fines_by_hour(wide: DataFrame) -> DataFrame:
     )
 
 
+def _rain_band():
+    rain = F.col("lluvia")
+    band = F.when(rain >= 10, "heavy").when(rain >= 2.5, "moderate").when(rain > 0, "light").otherwise("dry")
+    return band.alias("rain_band")
+
+
 def fines_by_weather_band(wide: DataFrame) -> DataFrame:
     """Matched fines by rain band and five-degree maximum-temperature band."""
-    rain = F.col("lluvia")
-    rain_band = (
-        F.when(rain >= 10, "heavy").when(rain >= 2.5, "moderate").when(rain > 0, "light")
-        .otherwise("dry")
-    )
     temp_band = (F.floor(F.col("maxTemp") / 5) * 5).cast("int")
     return (
         wide.where(_matched())
-        .groupBy(rain_band.alias("rain_band"), temp_band.alias("temp_band"))
+        .groupBy(_rain_band(), temp_band.alias("temp_band"))
         .agg(F.count(F.lit(1)).alias("fines"), F.sum("importe").alias("amount"))
         .withColumn("avg_amount", F.col("amount") / F.col("fines"))
     )
@@ -294,24 +300,75 @@ def weather_coverage_gaps(gazetteer: DataFrame, accepted_weather: DataFrame, wid
     The calendar of each code is generated from the weather's date range (a generator, not a
     join), and covered pairs are removed with an anti-join.
     """
-    from wxfines.functions.dates import lenient_date
-    from wxfines.functions.text import trim_ctl
-
     dated = accepted_weather.select(
         trim_ctl("cp").alias("cp"), lenient_date("anio", "mes", "dia").alias("day")
     ).where(F.col("day").isNotNull())
-    bounds = dated.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    codes = gazetteer.select("cp").distinct().where(F.col("cp").rlike(r"^[0-9]{5}\z"))
-    spark = wide.sparkSession
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "cp string, day date, fines bigint")
-    grid = codes.select(
-        "cp", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day")
-    )
-    gaps = grid.join(dated.distinct(), ["cp", "day"], "left_anti")
+    gaps = code_days(gazetteer, accepted_weather).join(dated.distinct(), ["cp", "day"], "left_anti")
     fines = wide.where(F.col("cp").isNotNull()).groupBy(
         "cp", F.col("event_date").alias("day")
     ).agg(F.count(F.lit(1)).alias("fines"))
     return gaps.join(fines, ["cp", "day"], "left").select(
         "cp", "day", F.coalesce("fines", F.lit(0)).cast("long").alias("fines")
     )
+
+
+def fines_by_street_and_weather(wide: DataFrame, latest: DataFrame) -> DataFrame:
+    """Matched fines per street and rain band, beside the number of days with such rain in the street's postal code.
+
+    A band that occurred in the code but without fines in the street shows 0 fines.
+    """
+    fines = wide.where(_matched()).groupBy("street", "cp", _rain_band()).agg(F.count(F.lit(1)).alias("fines"))
+    days = latest.groupBy("cp", _rain_band()).agg(F.count(F.lit(1)).alias("days"))
+    offered = fines.select("street", "cp").distinct().join(days, "cp")
+    both = fines.join(offered, ["street", "cp", "rain_band"], "full")
+    return both.select(
+        "street", "cp", "rain_band",
+        F.coalesce("fines", F.lit(0)).cast("long").alias("fines"), F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+    ).withColumn("fines_per_day", F.when(F.col("days") > 0, F.col("fines") / F.col("days")))
+
+
+def fine_report_delay(stamped: DataFrame) -> DataFrame:
+    """How many of a month's fines were reported how many months later, and the share reported by then.
+
+    ``stamped`` holds each delivered fine once, with ``event_date`` and ``received``. The delay is negative for fines dated
+    in a later month than they arrived.
+    """
+    arrived = utc_date("received")
+    delay = (F.year(arrived) - F.year("event_date")) * 12 + F.month(arrived) - F.month("event_date")
+    fines = (
+        stamped.where(F.col("event_date").isNotNull())
+        .groupBy(F.trunc("event_date", "month").alias("month"), delay.cast("int").alias("delay"))
+        .agg(F.count(F.lit(1)).alias("fines"))
+    )
+    month = Window.partitionBy("month")
+    reported = F.sum("fines").over(month.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0))
+    return fines.withColumn("reported", reported).withColumn("share", F.col("reported") / F.sum("fines").over(month))
+
+
+def weather_feed_lag(weather_lines: DataFrame, accepted_weather: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Per weather file: first arrival, last day covered, the days between, and the fines that came before their weather.
+
+    ``keyed`` holds fines with their weather key and arrival. For each key, fines are counted between the arrivals of
+    the files that have it; running totals then give each file its earlier fines. So no fine is paired with a file.
+    """
+    files = weather_lines.groupBy("file").agg(F.min("received").alias("first_received"))
+    covered = accepted_weather.groupBy("file").agg(F.max(lenient_date("anio", "mes", "dia")).alias("last_day"))
+    arrivals = (
+        accepted_weather.select("file", "key").distinct().join(files, "file")
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first_received", "file"))).alias("arrivals"))
+    )
+    before = F.size(F.filter("arrivals", lambda a: a["first_received"] <= F.col("received")))
+    counts = (
+        join_dimension(keyed.where(F.col("key").isNotNull()).select("key", "received"), arrivals, "key", "inner")
+        .groupBy("key", before.alias("after_files")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    early = (
+        counts.join(arrivals, "key")
+        .select("n", "after_files", F.posexplode("arrivals").alias("place", "arrival"))
+        .where(F.col("after_files") <= F.col("place"))
+        .groupBy("arrival.file").agg(F.sum("n").alias("early_fines"))
+    )
+    return files.join(covered, "file", "left").join(early, "file", "left").select(
+        "file", "first_received", "last_day", F.datediff(utc_date("first_received"), "last_day").alias("lag_days"),
+        F.coalesce("early_fines", F.lit(0)).cast("long").alias("early_fines"),
+    )

@@ -28,6 +28,7 @@ def enrichment_job(
     gazetteer_lines: DataFrame,
     out_dir: str,
     messages_sink: str | None = None,
+    sink_options: dict | None = None,
     emit_empty: bool = True,
     tz: str = "UTC",
     run: Enrichment | None = None,
@@ -37,7 +38,7 @@ def enrichment_job(
 
     Writes under ``out_dir``: ``rejects/fines``, ``rejects/weather``, ``rejects/gazetteer``
     (bad lines with a reason, kept for review), ``enriched`` (one row per accepted fine) and
-    ``messages`` (or the given sink). Returns the paths written. ``run`` is an enrichment of
+    ``messages`` (or the given sink; ``sink_options`` name a topic's brokers). Returns the paths written. ``run`` is an enrichment of
     the same feeds built earlier in the session, reused instead of rebuilt, and ``validated``
     its validated fine table.
 
@@ -68,7 +69,7 @@ def enrichment_job(
         )
     write_table(enriched_table(run), paths["enriched"])
     enriched = spark.read.parquet(paths["enriched"])
-    publish(publish_records(enriched, emit_empty), paths["messages"])
+    publish(publish_records(enriched, emit_empty), paths["messages"], sink_options)
     return paths
 
 
@@ -99,7 +100,8 @@ def weather_feed_job(lines: DataFrame, sink: str, rejects_dir: str,
     write_table(
         arity.select("seq", "file", "line_no", "line", F.col("error").alias("reason")), rejects_dir
     )
-    return publish(wx_ops.weather_feed_publish(lines), sink, sink_options, order_by=["seq", "code_pos"])
+    records = wx_ops.weather_feed_records(lines).select("seq", "received", "code_pos", "key", "value")
+    return publish(records, sink, sink_options, order_by=["seq", "code_pos"])
 
 
 def dedupe_job(lines: DataFrame, out_dir: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wxfines.operators import enrich as enrich_ops
 from wxfines.operators import fines as fine_ops
 from wxfines.operators import gazetteer as gaz_ops
-from wxfines.operators import matching, reports, sketches, spelling
+from wxfines.operators import matching, places, reports, sketches, spelling
 from wxfines.operators import weather as wx_ops
 from wxfines.operators.enrich import ENRICHED_COLUMNS, build_enrichment
 from wxfines.plans import jobs
@@ -214,6 +214,13 @@ def top_streets_by_fines(spark: SparkSession, d: str, k: int = 20) -> DataFrame:
     return reports.top_streets_by_fines(_geocoding(spark, d).matched, k)
 
 
+def check_geocoding(spark: SparkSession, d: str) -> DataFrame:
+    """For fines with coordinates: the code found by address against that of the nearest address point."""
+    located = materialize(places.located_fines(enrich_ops.accepted_from_validated(_validated(spark, d))))
+    matched = enrich_ops.geocode_fines(located, _gazetteer(spark, d)).matched
+    return places.check_geocoding(matched, _gazetteer(spark, d))
+
+
 def address_spelling_groups(spark: SparkSession, d: str, min_length: int = 5) -> DataFrame:
     return spelling.address_spelling_groups(_normalized(spark, d).select("seq", "address_key"), min_length)
 
@@ -247,6 +254,19 @@ def weather_coverage_gaps(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def complete_weather(spark: SparkSession, d: str) -> DataFrame:
+    """Write weather for every postal code and day, missing days borrowed from the nearest code, and return it."""
+    latest = materialize(wx_ops.latest_weather(_weather(spark, d)))
+    gazetteer = materialize(gaz_ops.load_gazetteer(_gazetteer(spark, d)))
+    path = write_table(places.complete_weather(gazetteer, _gazetteer(spark, d), latest), scratch_dir(spark, "complete-weather"))
+    return spark.read.parquet(path)
+
+
+def weather_feed_lag(spark: SparkSession, d: str) -> DataFrame:
+    accepted = materialize(wx_ops.accepted_weather(_weather(spark, d)).select("file", "key", "anio", "mes", "dia"))
+    return reports.weather_feed_lag(_weather(spark, d), accepted, _geocoding(spark, d).keyed)
+
+
 # --- enrichment -----------------------------------------------------------------------------
 
 def key_fines(spark: SparkSession, d: str) -> DataFrame:
@@ -313,6 +333,16 @@ def fines_by_weather_band(spark: SparkSession, d: str) -> DataFrame:
     return reports.fines_by_weather_band(_wide(spark, d))
 
 
+def fines_by_street_and_weather(spark: SparkSession, d: str) -> DataFrame:
+    run = _enrichment(spark, d)
+    return reports.fines_by_street_and_weather(run.wide, run.latest)
+
+
+def fine_report_delay(spark: SparkSession, d: str) -> DataFrame:
+    once = fine_ops.dedupe_fine_deliveries(_fines(spark, d))
+    return reports.fine_report_delay(fine_ops.stamp_event_day(fine_ops.accepted_fines(once)))
+
+
 def rain_effect_by_postcode(spark: SparkSession, d: str) -> DataFrame:
     run = _enrichment(spark, d)
     return reports.rain_effect_by_postcode(run.wide, run.latest)

@@ -7,8 +7,11 @@ File output is idempotent (a rerun overwrites its own folder); topic output is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
@@ -20,6 +23,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     return path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path`` to its end."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def publish(records: DataFrame, sink: str, kafka_options: dict | None = None,
             order_by: list[str] | None = None) -> str:
     """Publish records with ``key`` and ``value`` columns (other columns are kept in files).
