@@ -7,7 +7,7 @@ of h weighs S / (c(h) + S). Without context it is (c(w) + 1) / (N + V + 1) for N
 
 The automaton of a large corpus fits in no single task. Each block of documents therefore gets only the states and arcs that its own
 texts can reach: it sends its n-grams and receives their counts in the training documents of other blocks. Short ones go first. If
-a context occurs nowhere else, the block knows all that follows it and need not ask.
+a part of an n-gram occurs nowhere else, neither does the whole, and the block need not ask.
 """
 
 from __future__ import annotations
@@ -60,12 +60,12 @@ class Grams:
             self.counts.append(np.bincount(which, train, len(keys)).astype(np.uint32))
 
     def open(self, n: int, elsewhere: list[np.ndarray]) -> np.ndarray:
-        """Which n-grams may occur in other blocks: those whose context does. ``elsewhere`` has the answers about all shorter ones."""
+        """Which n-grams may occur in other blocks: those whose first and last n-1 words do. ``elsewhere`` has the answers about all shorter ones."""
         if n == 1:
             return np.ones(len(self.keys[0]), bool)
-        follows = np.append(False, elsewhere[n - 2][self.which[n - 2]][:-1] > 0) & (self.place >= n - 1)
+        shared = elsewhere[n - 2][self.which[n - 2]] > 0
         found = np.zeros(len(self.keys[n - 1]), bool)
-        found[self.which[n - 1][follows]] = True
+        found[self.which[n - 1][np.append(False, shared[:-1]) & shared & (self.place >= n - 1)]] = True
         return found
 
     def answers(self, told: pa.Table, order: int) -> list[np.ndarray]:
