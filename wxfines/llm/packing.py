@@ -27,7 +27,7 @@ from wxfines.llm.textbytes import slices, text_bytes
 
 # Tokens packed together, which bounds a task's memory, and words whose tokens a task remembers.
 BATCH_TOKENS = 1 << 22
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 JOINED_WORDS = 500
 MARKS = tuple(".,;:!?")
 # Lengths that complete a pair to a triple: the most frequent ones.
@@ -93,14 +93,16 @@ class WordTokens:
         distinct = coded.dictionary.to_pylist()
         parts = [*self._recall(distinct), np.uint32(end).tobytes()]
         flat = np.frombuffer(b"".join(parts), np.uint32)
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        start = np.cumsum(size) - size
+        # A slice has far fewer than 2**31 tokens, and 32-bit places are read twice as fast.
+        size = (np.fromiter(map(len, parts), np.int32, len(parts)) // 4).astype(np.int32)
+        start = np.cumsum(size, dtype=np.int32) - size
         per_text = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(per_text), len(distinct))
+        order = np.insert(coded.indices.to_numpy(zero_copy_only=False), np.cumsum(per_text), len(distinct))
         n = size[order]
-        ids = flat[np.repeat(start[order] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        sums = np.concatenate([[0], np.cumsum(n)])
-        return ids, np.diff(sums[np.concatenate([[0], np.cumsum(per_text + 1)])])
+        sums = np.zeros(len(n) + 1, np.int32)
+        np.cumsum(n, out=sums[1:])
+        ids = flat[np.repeat(start[order] - sums[:-1], n) + np.arange(sums[-1], dtype=np.int32)]
+        return ids, np.diff(sums[np.concatenate([[0], np.cumsum(per_text + 1)])]).astype(np.int64)
 
 
 def _letters_and_mark(word: str, fold: bool) -> tuple[str, str] | None:
