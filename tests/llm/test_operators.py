@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from wxfines.llm import similar_vectors as similar_vectors_module
 from wxfines.llm.archives import archive_pages
 from wxfines.llm.components import connected_components
 from wxfines.llm.fingerprints import fingerprint_edits
@@ -23,7 +25,7 @@ from wxfines.llm.repeated_passages import remove_repeated_passages
 from wxfines.llm.sharding import cheapest_flow, rebalance, with_slots
 from wxfines.llm.similar_vectors import similar_vectors
 from wxfines.llm.textbytes import text_bytes
-from wxfines.llm.toxicity import learn_lexicon, score_texts
+from wxfines.llm.toxicity import Lexicon, learn_lexicon, matcher, score_texts
 
 SCHEMA = "doc_id long, text string, source string, block string, size string"
 
@@ -178,6 +180,40 @@ def test_similar_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
 
 
+def test_vectors_in_many_blocks_and_of_different_lengths(spark, monkeypatch):
+    for name, value in (("BLOCK", 8), ("TILE_SIDE", 2)):
+        monkeypatch.setattr(similar_vectors_module, name, value)
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(25, 6))
+    vectors = [v[: 4 if i % 7 == 0 else 6].tolist() for i, v in enumerate(np.repeat(centres, 6, axis=0) + random.normal(size=(150, 6)) * 0.15)]
+    full = np.array([v + [0.0] * (6 - len(v)) for v in vectors])
+    unit = full / np.linalg.norm(full, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    group = np.arange(150)
+    for _ in range(150):
+        group = np.where(near, group, 150).min(1)
+    got = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()}
+    assert [got[i].n_links for i in range(150)] == (near.sum(1) - 1).tolist()
+    assert [got[i].component_id for i in range(150)] == group.tolist()
+
+
+def test_equal_texts_have_equal_fingerprints(spark):
+    # Invented texts. The edited version of document 3 loses its last third to an empty text, and is then document 1.
+    text = " ".join(f"word{i}" for i in range(60))
+    short = text[: len(text) - len(text) // 3]
+    got = {r.doc_id: r for r in fingerprint_edits(spark.createDataFrame([(3, text), (2, ""), (1, short)], "doc_id long, text string")).collect()}
+    assert got[3].edited == short
+    assert got[3].edited_fingerprint == got[1].fingerprint
+
+
+def test_exceptions_are_matched_in_one_pass():
+    lexicon = Lexicon({"grum": 1.0}, frozenset(["grumpy", "grumpy cat"]))
+    words = ["grumpy", "cat", "grumbaz", "a"] * 20_000
+    began = time.perf_counter()
+    assert [entry for _, entry in matcher(lexicon)(words)] == ["grum"] * 20_000
+    assert time.perf_counter() - began < 5
+
+
 def test_archives(spark):
     page = "<p>é</p>" * 30
     pages = [(5, "http://a b", page), (2, None, page), (9, "u", page), (3, "u", ""), (4, "u", None), (7, "u", "WARC/1.1\r\n\r\nx")]

@@ -63,7 +63,7 @@ def picks(data: Column, first: Column) -> Column:
         F.sequence(first, F.greatest(windows - 1, first), F.lit(CHUNK)),
         lambda at: bound(data.substr(at + 1, F.lit(CHUNK + GRAM + WINDOW - 2)), lambda chunk: _picks_of_chunk(chunk, at)),
     )
-    return F.when(F.octet_length(data) > first, F.array_distinct(F.flatten(chunks))).otherwise(
+    return F.when((F.octet_length(data) > first) & (windows > first), F.array_distinct(F.flatten(chunks))).otherwise(
         F.array().cast("array<bigint>")
     )
 

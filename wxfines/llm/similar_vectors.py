@@ -20,6 +20,9 @@ from wxfines.llm.components import connected_components
 from wxfines.llm.storage import stored
 
 BLOCK = 1024
+# Blocks on each side of a tile, and the most bytes of vectors in one.
+TILE_SIDE = 8
+TILE_BYTES = 64 << 20
 # An interval has so many intervals of the next level.
 FANOUT = 8
 # Axes of the grid order and of the bounding boxes. They are fitted to this many vectors at most; any
@@ -47,39 +50,44 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(np.cov(unit.T, bias=True).reshape(unit.shape[1], -1))[1][:, ::-1]
 
 
-def compare_blocks(group: pa.Table, cosine: float) -> pa.Table:
+def compare_tile(group: pa.Table, cosine: float) -> pa.Table:
+    """Compare the pairs of blocks of a tile; each row is a block and knows all pairs."""
+    blocks = {}
+    for block, *parts in zip(*(group[c] for c in ("block", "nodes", "copies", "vectors"))):
+        ids, copies, vectors = (np.frombuffer(part.as_buffer(), t) for part, t in zip(parts, (np.int64, np.int64, np.float64)))
+        blocks[block.as_py()] = ids, copies, _unit(vectors.reshape(len(ids), -1))
+    return pa.concat_tables([compare_blocks(blocks[p["left"]], blocks[p["right"]], cosine) for p in group["pairs"][0].as_py()])
+
+
+def compare_blocks(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], cosine: float) -> pa.Table:
     """For each vector of one or two blocks that has links there: how many, and a vector it is connected with.
 
     Links within a single block are counted once for each end; of two blocks, only links between them count.
     """
-    sides = []
-    for row in group.sort_by("block").to_pylist():
-        ids = np.frombuffer(row["nodes"], np.int64)
-        sides.append((ids, np.frombuffer(row["copies"], np.int64), _unit(np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1))))
-    (ids, copies, a), (other_ids, other_copies, b) = sides[0], sides[-1]
+    (ids, copies, a), (other_ids, other_copies, b) = left, right
     near = a @ b.T >= cosine
-    if len(sides) == 1:
+    if left is right:
         np.fill_diagonal(near, False)
     rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
     near = near[np.ix_(rows, columns)]
     # Spread the smallest id along the links until nothing changes.
-    left, right = ids[rows], other_ids[columns]
+    label, other_label = ids[rows], other_ids[columns]
     top = np.iinfo(np.int64).max
     while len(rows):
-        new_right = np.minimum(right, np.where(near, left[:, None], top).min(0))
-        new_left = np.minimum(left, np.where(near, new_right, top).min(1))
-        if (new_left == left).all() and (new_right == right).all():
+        new_other = np.minimum(other_label, np.where(near, label[:, None], top).min(0))
+        new = np.minimum(label, np.where(near, new_other, top).min(1))
+        if (new == label).all() and (new_other == other_label).all():
             break
-        left, right = new_left, new_right
-    found = [(ids[rows], near @ other_copies[columns], left)]
-    if len(sides) == 2:
-        found.append((other_ids[columns], copies[rows] @ near, right))
+        label, other_label = new, new_other
+    found = [(ids[rows], near @ other_copies[columns], label)]
+    if left is not right:
+        found.append((other_ids[columns], copies[rows] @ near, other_label))
     node, n, label = (np.concatenate(x) for x in zip(*found))
     return pa.table({"node": pa.array(node, pa.int64()), "links": pa.array(n.astype(np.int64)), "label": pa.array(label, pa.int64())})
 
 
 def _close_blocks(boxes: DataFrame, width: float) -> DataFrame:
-    """Pairs (a <= b) of blocks whose boxes are within ``width``, found from the top down."""
+    """Pairs of blocks (``left``, ``right``) whose boxes are within ``width``, found from the top down, and their places (a <= b)."""
     boxes = stored(boxes.select("block", "low", "high", (F.row_number().over(Window.orderBy("block")) - 1).alias("place")), "boxes")
     n, levels = boxes.count(), 0
     while FANOUT**levels < n:
@@ -99,23 +107,26 @@ def _close_blocks(boxes: DataFrame, width: float) -> DataFrame:
         apart = sum((F.greatest(F.lit(0.0), F.col("low_a")[k] - F.col("high_b")[k], F.col("low_b")[k] - F.col("high_a")[k]) ** 2 for k in axes), F.lit(0.0))
         pairs = stored(pairs.where("a <= b").join(first, "a").join(second, "b").where(apart <= width * width).select("a", "b"), "intervals")
     names = boxes.select("place", "block")
-    return pairs.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b").select("left", "right")
+    return pairs.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group what links connect.
 
-    ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers, all of one length); other columns are ignored. Returns one row per
+    ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers); other columns are ignored. Returns one row per
     vector: ``vec_id``, ``n_links`` (other vectors linked to it), ``component_id`` (the smallest vec_id of its group) and ``kept``
     (whether it is that vector).
 
-    A vector that is null, empty, zero or has a null or non-finite component has no links. Equal vectors are compared once and count
+    Shorter vectors than the longest count as filled up with zeros. A vector that is null, empty, zero or has a null or non-finite component has no links. Equal vectors are compared once and count
     as often as they occur. A row without a vec_id takes part with no id of its own: it has no component and is kept.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     vectors = vectors.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + 0.0)))
+    shortest, longest = vectors.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        vectors = vectors.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
     classes = stored(vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     n = classes.count()
@@ -150,11 +161,17 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         order.mapInArrow(in_blocks, "block long, nodes binary, copies binary, vectors binary, low array<double>, high array<double>"), "blocks"
     )
     pairs = _close_blocks(blocks, width)
-    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    # Neighbouring pairs form a tile, so that a block is sent once for each tile and not for each pair.
+    side = min(TILE_SIDE, max(1, TILE_BYTES // (16 * BLOCK * len(axes))))
+    tiles = pairs.groupBy(F.floor(F.col("a") / side).alias("row"), F.floor(F.col("b") / side).alias("column")).agg(
+        F.collect_list(F.struct("left", "right")).alias("pairs")
+    )
+    members = F.array_distinct(F.flatten(F.transform("pairs", lambda p: F.array(p["left"], p["right"]))))
     found = stored(
-        sides.join(blocks.select("block", "nodes", "copies", "vectors"), "block")
-        .groupBy("left", "right")
-        .applyInArrow(lambda group: compare_blocks(group, cosine), "node long, links long, label long"),
+        tiles.withColumn("block", F.explode(members))
+        .join(blocks.select("block", "nodes", "copies", "vectors"), "block")
+        .groupBy("row", "column")
+        .applyInArrow(lambda group: compare_tile(group, cosine), "node long, links long, label long"),
         "links",
     )
     groups = connected_components(found.select("node", "label"))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,7 +78,9 @@ def matcher(lexicon: Lexicon) -> Callable[[list[str]], list[tuple[int, str]]]:
                 excepted.append((last - length + 1, last))
             else:
                 found.append((last - length + 1, entry))
-        return [(at, entry) for at, entry in found if not any(a <= at < b for a, b in excepted)]
+        excepted.sort()
+        begins, reach = [a for a, _ in excepted], list(accumulate((b for _, b in excepted), max))
+        return [(at, entry) for at, entry in found if not (i := bisect_right(begins, at)) or reach[i - 1] <= at]
 
     return find
 
