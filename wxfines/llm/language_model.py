@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxfines.llm.blocks import BLOCK_BYTES, MESSAGE, buffers, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys, unpacked
+from wxfines.llm.blocks import MESSAGE, buffers, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys
 from wxfines.llm.textbytes import mix, slices, text_bytes, word_hashes
 
 # Gives held-out texts the highest probability with contexts of two words.
 SMOOTHING = 100.0
+# Larger blocks than others have: they repeat fewer n-grams of each other.
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -76,11 +78,25 @@ class Grams:
         out: list[np.ndarray] = []
         for n in range(1, order + 1):
             answers = np.zeros(len(self.keys[n - 1]), np.uint64)
-            answers[self.open(n, out)] = unpacked(told, n, "values", np.uint64)
+            answers[self.open(n, out)] = answers_of(told, n)
             out.append(answers)
         return out
 
 
+def squeeze(answers: np.ndarray) -> bytes:
+    """Answers are mostly small numbers, which take a fraction of a byte each when compressed."""
+    return len(answers).to_bytes(4, "little") + pa.compress(pack(answers), "zstd", asbytes=True)
+
+
+def answers_of(told: pa.Table, n: int) -> np.ndarray:
+    """All answers about n-grams, by hash range."""
+    parts = [np.zeros(0, np.uint64)]
+    for data in buffers(of_kind(told, n).sort_by("range"), "values"):
+        size = int.from_bytes(data[:4], "little")
+        parts.append(unpack(pa.decompress(data[4:], 8 * size, "zstd"), np.uint64))
+    return np.concatenate(parts)
+
+
 def log_probabilities(grams: Grams, totals: list[np.ndarray], n_train: int, n_kinds: int) -> np.ndarray:
     """log10 of the probability of every token, given the words before it.
 
@@ -112,7 +128,7 @@ def _summed(group: pa.Table, kind: int) -> pa.Table:
     others = 2 * others + (np.bincount(which)[which] > 1)
     cuts = np.cumsum([0, *map(len, keys)])
     told = zip(rows["block"].to_pylist(), rows["range"].to_pylist(), cuts[:-1], cuts[1:])
-    return pa.concat_tables([passed, table([(block, range_, kind, None, None, pack(others[a:b])) for block, range_, a, b in told])])
+    return pa.concat_tables([passed, table([(block, range_, kind, None, None, squeeze(others[a:b])) for block, range_, a, b in told])])
 
 
 def _training_numbers(docs: DataFrame) -> tuple[int, int]:
@@ -153,7 +169,7 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes:
             block, grams = group["block"][0].as_py(), Grams(in_order(group), n)
             elsewhere = grams.answers(told, n - 1)
             chosen = grams.open(n, elsewhere)
-            kept = [(block, block % ranges, k, None, None, pack(unpacked(told, k, "values", np.uint64))) for k in range(1, n)]
+            kept = [(block, block % ranges, k, None, None, squeeze(answers_of(told, k))) for k in range(1, n)]
             return table(kept + messages(block, n, ranges, grams.keys[n - 1][chosen], None, grams.counts[n - 1][chosen]))
 
         return send
