@@ -8,6 +8,8 @@ consumer keeps, per key, the last record written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,14 +171,14 @@ def accepted_weather(lines: DataFrame) -> DataFrame:
     return parse_weather_records(weather_feed_records(lines)).where(F.col("error").isNull())
 
 
-def latest_per_key(records: DataFrame) -> DataFrame:
+def latest_per_key(records: DataFrame, columns: Sequence[str] = WEATHER_STATE_COLUMNS) -> DataFrame:
     """The record with the greatest (seq, code_pos) per key, all its fields from that record.
 
     Idempotent: applying it to its own output, or to its output plus the input, gives the same
     rows. Partial aggregation keeps a key's many versions from meeting in one task.
     """
     winner = F.max_by(
-        F.struct(*[c for c in WEATHER_STATE_COLUMNS if c != "key"]),
+        F.struct(*[c for c in columns if c != "key"]),
         F.struct("seq", "code_pos"),
     )
     return records.groupBy("key").agg(winner.alias("_w")).select("key", "_w.*")

@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+# Folders written by this process, which may remove them again.
+_written: set[str] = set()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
@@ -20,18 +22,35 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _written.add(path)
     return path
 
 
+def _at(spark: SparkSession, path: str):
+    """The file system that ``path`` belongs to, and the path in its terms."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` to its end."""
-    try:
-        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    files, marker = _at(spark, os.path.join(path, "_SUCCESS"))
+    return files.exists(marker)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder; none if there is no such folder."""
+    files, folder = _at(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a table if this process has written it; anything else stays."""
+    if path not in _written:
         return False
+    files, folder = _at(spark, path)
+    _written.discard(path)
+    return files.delete(folder, True)
 
 
 def publish(records: DataFrame, sink: str, kafka_options: dict | None = None,
