@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from conftest import feed, gazetteer
 from pyspark.sql import functions as F
 
@@ -42,7 +43,9 @@ def test_gazetteer_is_ranked_in_several_tasks(spark):
     assert len({r.task for r in rows}) > 1
 
 
-def test_resolve_equals_brute_force(spark):
+@pytest.mark.parametrize("few_pairs", [0, matching.FEW_PAIRS])
+def test_resolve_equals_brute_force(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr(matching, "FEW_PAIRS", few_pairs)
     rng = random.Random(7)
     streets = _random_words(rng, 40, lo=2, hi=12)
     codes = [f"2900{rng.randint(0, 9)}" for _ in streets]

@@ -14,6 +14,8 @@ addresses are settled in the first round; junk and very long descriptions take a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from wxfines.session import materialize
 
 FIRST_BAND = 3
 BAND_GROWTH = 3
+# Up to so many pairs of address and street are compared in one round.
+FEW_PAIRS = 2_000_000
 _RANK_BITS = 32
 
 
@@ -94,13 +98,43 @@ def score_street_candidates(
     return pairs.select("address_key", "street", d.alias("distance")).where(F.col("distance") >= 0)
 
 
-def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = FIRST_BAND) -> DataFrame:
+@dataclass(frozen=True)
+class Streets:
+    """The candidate streets of a gazetteer, stored once for any number of searches."""
+
+    table: DataFrame
+    rows: int
+    longest: int
+
+
+def prepare_streets(gazetteer: DataFrame) -> Streets:
+    table = materialize(candidate_streets(gazetteer))
+    rows, longest = table.agg(F.count(F.lit(1)), F.max("street_len")).first()
+    return Streets(table, rows, longest or 0)
+
+
+def _best_in_band(pending: DataFrame, streets: Streets, k: int) -> DataFrame:
+    """The best street within distance ``k`` of each pending address that has one."""
+    banded = pending.select(
+        "address_key", "_len",
+        F.explode(F.sequence(F.col("_len") - k, F.col("_len") + k)).alias("street_len"),
+    )
+    pairs = band_join(banded, streets.table, streets.rows)
+    return (
+        pairs.select("address_key", F.levenshtein("address_key", "street", k).alias("_d"), "street_rank")
+        .where(F.col("_d") >= 0)
+        .groupBy("address_key")
+        .agg(F.min(_pack(F.col("_d"), F.col("street_rank"))).alias("_best"))
+    )
+
+
+def resolve_addresses(keys: DataFrame, gazetteer: DataFrame | Streets, first_band: int = FIRST_BAND) -> DataFrame:
     """Nearest street for each distinct ``address_key``: address_key, street, cp, distance.
 
-    No threshold is applied. ``gazetteer`` is the output of ``load_gazetteer``.
+    No threshold is applied. ``gazetteer`` is the output of ``load_gazetteer``, or its streets from ``prepare_streets``. A few
+    addresses, as in a small micro-batch, are compared with all streets at once; that takes less time than several rounds.
     """
-    streets = materialize(candidate_streets(gazetteer))
-    n_streets = streets.count()
+    streets = gazetteer if isinstance(gazetteer, Streets) else prepare_streets(gazetteer)
     parts = max(default_parallelism(keys) * 4, 8)
     # The distinct addresses are few bytes but many CPU-seconds of scoring: spread them over a
     # fixed number of partitions so that adaptive coalescing cannot fold them into one task.
@@ -109,38 +143,27 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = F
         .repartition(parts, "address_key")
         .withColumn("_len", F.length("address_key"))
     )
-    if n_streets == 0:
+    n_pending, longest = pending.agg(F.count(F.lit(1)), F.max("_len")).first()
+    if streets.rows == 0 or not n_pending:
         return pending.select(
             "address_key", F.lit(None).cast("string").alias("street"),
             F.lit(None).cast("string").alias("cp"), F.lit(None).cast("int").alias("distance"),
         )
-    max_street_len = streets.agg(F.max("street_len")).first()[0]
     resolved: list[DataFrame] = []
     k = max(1, int(first_band))
-    while True:
-        banded = pending.select(
-            "address_key", "_len",
-            F.explode(F.sequence(F.col("_len") - k, F.col("_len") + k)).alias("street_len"),
-        )
-        pairs = band_join(banded, streets, n_streets)
-        d = F.levenshtein("address_key", "street", k)
-        best = (
-            pairs.select("address_key", d.alias("_d"), "street_rank")
-            .where(F.col("_d") >= 0)
-            .groupBy("address_key")
-            .agg(F.min(_pack(F.col("_d"), F.col("street_rank"))).alias("_best"))
-        )
+    if n_pending * streets.rows <= FEW_PAIRS:
+        resolved.append(_best_in_band(pending, streets, max(longest, streets.longest)))
+        longest = None
+    while longest is not None:
         # Keep the unresolved addresses spread out: the join's shuffle would otherwise be
         # coalesced to a partition or two, and the next (costlier) round would run on one task.
         settled = materialize(
-            pending.join(best, "address_key", "left").repartition(parts, "address_key")
+            pending.join(_best_in_band(pending, streets, k), "address_key", "left").repartition(parts, "address_key")
         )
         resolved.append(settled.where(F.col("_best").isNotNull()).select("address_key", "_best"))
         pending = settled.where(F.col("_best").isNull()).select("address_key", "_len")
         longest = pending.agg(F.max("_len")).first()[0]
-        if longest is None:
-            break
-        if k >= longest + max_street_len:
+        if longest is not None and k >= longest + streets.longest:
             raise AssertionError("every address is within the band of some street by now")
         k *= BAND_GROWTH
     best_all = resolved[0]
@@ -152,8 +175,8 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame, first_band: int = F
         (F.col("_best") % F.lit(1 << _RANK_BITS)).cast("int").alias("street_rank"),
     )
     memo = join_dimension(
-        decoded, streets.select("street_rank", "street", "cp"), "street_rank", "inner",
-        dim_rows=n_streets,
+        decoded, streets.table.select("street_rank", "street", "cp"), "street_rank", "inner",
+        dim_rows=streets.rows,
     )
     return memo.select("address_key", "street", "cp", "distance")
 
