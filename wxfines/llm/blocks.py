@@ -11,6 +11,7 @@ often a string is repeated. A message holds at least one hash, so there are neve
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +62,16 @@ def unpack_keys(data: pa.Buffer) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def messages(block: int, kind: int, ranges: int, keys: np.ndarray, *facts: np.ndarray | None) -> list[tuple]:
+def messages(
+    block: int, kind: int, ranges: int, keys: np.ndarray, *facts: np.ndarray | None, packed: Callable[[np.ndarray], bytes] = pack
+) -> list[tuple]:
     """A message for each hash range, from sorted 64-bit ``keys`` and up to two arrays beside them."""
     owner = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(keys)] if len(keys) else [0]
     notes, values = (*facts, None, None)[:2]
 
     def part(array: np.ndarray | None, a: int, b: int) -> bytes | None:
-        return None if array is None else pack(array[a:b])
+        return None if array is None else packed(array[a:b])
 
     return [
         (block, int(owner[a]), kind, pack_keys(keys[a:b]), part(notes, a, b), part(values, a, b))

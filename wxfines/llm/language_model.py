@@ -83,18 +83,21 @@ class Grams:
         return out
 
 
-def squeeze(answers: np.ndarray) -> bytes:
-    """Answers are mostly small numbers, which take a fraction of a byte each when compressed."""
-    return len(answers).to_bytes(4, "little") + pa.compress(pack(answers), "zstd", asbytes=True)
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Counts and answers are mostly small, and take a fraction of a byte each when compressed."""
+    return len(numbers).to_bytes(4, "little") + pa.compress(pack(numbers.astype(np.uint64)), "zstd", asbytes=True)
+
+
+def numbers_of(messages: pa.Table) -> list[np.ndarray]:
+    """The squeezed values of each message."""
+    return [
+        unpack(pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd"), np.uint64) for data in buffers(messages, "values")
+    ]
 
 
 def answers_of(told: pa.Table, n: int) -> np.ndarray:
     """All answers about n-grams, by hash range."""
-    parts = [np.zeros(0, np.uint64)]
-    for data in buffers(of_kind(told, n).sort_by("range"), "values"):
-        size = int.from_bytes(data[:4], "little")
-        parts.append(unpack(pa.decompress(data[4:], 8 * size, "zstd"), np.uint64))
-    return np.concatenate(parts)
+    return np.concatenate([np.zeros(0, np.uint64), *numbers_of(of_kind(told, n).sort_by("range"))])
 
 
 def log_probabilities(grams: Grams, totals: list[np.ndarray], n_train: int, n_kinds: int) -> np.ndarray:
@@ -122,7 +125,7 @@ def _summed(group: pa.Table, kind: int) -> pa.Table:
     if not len(rows):
         return passed
     keys = [unpack_keys(b) for b in buffers(rows, "keys")]
-    own = np.concatenate([unpack(b, np.uint32) for b in buffers(rows, "values")])
+    own = np.concatenate(numbers_of(rows))
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     others = (np.bincount(which, own)[which] - own).astype(np.uint64)
     others = 2 * others + (np.bincount(which)[which] > 1)
@@ -131,20 +134,26 @@ def _summed(group: pa.Table, kind: int) -> pa.Table:
     return pa.concat_tables([passed, table([(block, range_, kind, None, None, squeeze(others[a:b])) for block, range_, a, b in told])])
 
 
-def _training_numbers(docs: DataFrame) -> tuple[int, int]:
+def _training_numbers(docs: DataFrame, ranges: int) -> tuple[int, int]:
     """The number of tokens in training documents, and of different ones."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds, n = np.zeros(0, np.uint64), 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for lo, hi in slices(offsets, 1 << 23):
                 words, _ = tokens(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
-                kinds, n = np.unique(words, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(n)], ["token", "n"])
+                kinds, n = np.union1d(kinds, words), n + len(words)
+        sent = table(messages(0, 0, ranges, kinds)).select(["range", "keys"])
+        yield from sent.append_column("n", pa.array([n, *[0] * (len(sent) - 1)][: len(sent)], pa.int64())).to_batches()
+
+    def distinct(group: pa.Table) -> pa.Table:
+        kinds = np.unique(np.concatenate([unpack_keys(b) for b in buffers(group, "keys")]))
+        return pa.table({"n": [pc.sum(group["n"]).as_py()], "kinds": [len(kinds)]})
 
-    kinds = docs.where("train").select("text").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = kinds.agg(F.sum("n"), F.count("*")).first()
-    return found[0] or 0, found[1]
+    sent = docs.where("train").select("text").mapInArrow(counted, "range int, keys binary, n long")
+    found = sent.groupBy("range").applyInArrow(distinct, "n long, kinds long").agg(F.sum("n"), F.sum("kinds")).first()
+    return found[0] or 0, found[1] or 0
 
 
 def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -157,9 +166,9 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes:
     A null text is empty: its only token is the end. Rows that repeat a doc_id are scored each by itself. N-grams are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    n_train, n_kinds = _training_numbers(docs)
     dealt, n_blocks = in_blocks(docs.select("doc_id", "text", "train"), block_bytes)
     ranges = max(n_blocks, 8)
+    n_train, n_kinds = _training_numbers(docs, ranges)
     blocks = dealt.groupBy("block")
 
     def ask(n: int) -> Callable[..., pa.Table]:
@@ -170,7 +179,7 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes:
             elsewhere = grams.answers(told, n - 1)
             chosen = grams.open(n, elsewhere)
             kept = [(block, block % ranges, k, None, None, squeeze(answers_of(told, k))) for k in range(1, n)]
-            return table(kept + messages(block, n, ranges, grams.keys[n - 1][chosen], None, grams.counts[n - 1][chosen]))
+            return table(kept + messages(block, n, ranges, grams.keys[n - 1][chosen], None, grams.counts[n - 1][chosen], packed=squeeze))
 
         return send
 
