@@ -11,7 +11,7 @@ often a string is repeated. A message holds at least one hash, so there are neve
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,31 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     return docs.select(F.pmod(spread, F.lit(n)).cast("int").alias("block"), *docs.columns), n
 
 
+def compressed(dealt: DataFrame) -> DataFrame:
+    """Rows with a ``block`` as (block, rows): the rows that a batch has for a block are sent together, compressed.
+
+    Shuffles compress texts lightly, and a block's texts are read once for each step.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sorted_rows = pa.Table.from_batches([batch]).sort_by("block").combine_chunks()
+            blocks, starts = np.unique(sorted_rows["block"].to_numpy(), return_index=True)
+            for block, a, b in zip(blocks, starts, [*starts[1:], len(batch)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, sorted_rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(sorted_rows.slice(a, b - a))
+                rows = pa.array([sink.getvalue().to_pybytes()], pa.binary())
+                yield pa.record_batch([pa.array([block], pa.int32()), rows], names=["block", "rows"])
+
+    return dealt.mapInArrow(pieces, "block int, rows binary")
+
+
+def decompressed(group: pa.Table) -> pa.Table:
+    """The rows of a block sent by ``compressed``."""
+    return pa.concat_tables([pa.ipc.open_stream(rows).read_all() for rows in buffers(group, "rows")])
+
+
 def in_order(group: pa.Table) -> pa.Table:
     """The rows of a block by doc_id, null last; the same order each time."""
     return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxfines.llm.blocks import MESSAGE, buffers, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys
+from wxfines.llm.blocks import MESSAGE, buffers, compressed, decompressed, in_blocks, in_order, messages, of_kind, pack, table, unpack, unpack_keys
 from wxfines.llm.textbytes import mix, slices, text_bytes, word_hashes
 
 # Gives held-out texts the highest probability with contexts of two words.
@@ -169,13 +169,13 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes:
     dealt, n_blocks = in_blocks(docs.select("doc_id", "text", "train"), block_bytes)
     ranges = max(n_blocks, 8)
     n_train, n_kinds = _training_numbers(docs, ranges)
-    blocks = dealt.groupBy("block")
+    blocks = compressed(dealt).groupBy("block")
 
     def ask(n: int) -> Callable[..., pa.Table]:
         """A function that sends a block's n-grams, and passes on what it was told about shorter ones."""
 
         def send(group: pa.Table, told: pa.Table) -> pa.Table:
-            block, grams = group["block"][0].as_py(), Grams(in_order(group), n)
+            block, grams = group["block"][0].as_py(), Grams(in_order(decompressed(group)), n)
             elsewhere = grams.answers(told, n - 1)
             chosen = grams.open(n, elsewhere)
             kept = [(block, block % ranges, k, None, None, squeeze(answers_of(told, k))) for k in range(1, n)]
@@ -184,7 +184,7 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, block_bytes:
         return send
 
     def score(group: pa.Table, told: pa.Table) -> pa.Table:
-        group = in_order(group)
+        group = in_order(decompressed(group))
         grams = Grams(group, order)
         totals = [own + others // np.uint64(2) for own, others in zip(grams.counts, grams.answers(told, order))]
         ends = np.cumsum(grams.lengths) - grams.lengths
