@@ -77,3 +77,41 @@ def test_complete_weather_equals_brute_force(spark):
             expected[cp, d] = (source, distance, own.get((source, d)))
     assert {(r.cp, r.day.day): (r.source_cp, r.distance, r.maxTemp) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_fines_are_placed_by_house_number(spark):
+    def point(street, kind, number, cp, x, y):
+        return f"1;1;CALLE;{street};{kind};{number};;1;D;1;{x};{y};{cp}"
+
+    points = places.numbered_points(gazetteer(spark, [
+        point("SOL", "NUM", 10, "29001", "100,00", "7"), point("SOL", " NUM", 14, "29002", "-3,005", "8"), point("SOL", "NUM", 14, "29002", "-4", "8"),
+        point("SOL", "KM", 12, "29003", "1", "1"), point("SOL", "NUM", "12B", "29004", "1", "1"), point("MAR", "NUM", 12, "29005", "x", "1"),
+    ] * 2))
+    addresses = ["SOL 12", "SOL 13 BIS", "SOL KM 3", "SOL 2 99 - ESQUINA MAR 1", "SOL S/N", "SOL 1234567890", "9", "SOL AKM 10"]
+    matched = spark.createDataFrame([(i, a, "SOL", "29009") for i, a in enumerate(addresses)] + [(20, "MAR 12", "MAR", "29008"), (21, "X 3", None, None)], "seq long, lugar string, street string, cp string")
+    got = {r.seq: tuple(r)[2:] for r in places.locate_fines(matched, points).collect()}
+    ten, fourteen = (10, "29001", 100.0, 7.0), (14, "29002", -4.0, 8.0)
+    assert got == {
+        0: (12, *ten), 1: (13, *fourteen), 2: (3, 12, "29003", 1.0, 1.0), 3: (99, *fourteen), 4: (None, None, "29009", None, None),
+        5: (None, None, "29009", None, None), 6: (9, *ten), 7: (10, *ten), 20: (12, None, "29008", None, None), 21: (None,) * 5,
+    }
+
+
+def test_hotspots_equal_the_statistic_worked_out_by_hand(spark):
+    rng = random.Random(5)
+    cells = {(x, y): rng.choice([0, 0, 1, 7]) for x in range(-2, 4) for y in range(3) if rng.random() < 0.8} | {(50, 50): 2}
+    points = spark.createDataFrame([(x * 50000 + 1, y * 50000 + 49999) for x, y in cells], "x long, y long")
+    fines = [(x * 500 + 0.01, y * 500 + 499.99) for (x, y), n in cells.items() for _ in range(n)] + [(None, None)]
+    got = {(r.cell_x, r.cell_y): (r.fines, r.nearby, r.score) for r in places.fine_hotspots(spark.createDataFrame(fines, "x double, y double"), points).collect()}
+    n = len(cells)
+    mean = sum(cells.values()) / n
+    deviation = math.sqrt(sum((v - mean) ** 2 for v in cells.values()) / n)
+    assert set(got) == set(cells)
+    for (x, y), (own, nearby, score) in got.items():
+        near = [v for (a, b), v in cells.items() if abs(a - x) <= 1 and abs(b - y) <= 1]
+        w = len(near)
+        assert (own, nearby) == (cells[x, y], sum(near))
+        assert abs(score - (sum(near) - mean * w) / (deviation * math.sqrt((n * w - w * w) / (n - 1)))) < 1e-5
+    none = spark.createDataFrame([], "x double, y double")
+    assert {r.score for r in places.fine_hotspots(none, points).collect()} == {None}
+    assert places.fine_hotspots(none, points.limit(0)).count() == 0

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxfines.functions.dates import lenient_date
 from wxfines.functions.numbers import coordinate_or_null
-from wxfines.functions.text import field, split_all, split_drop_trailing
-from wxfines.operators.gazetteer import CP_POS, MIN_GAZETTEER_FIELDS
+from wxfines.functions.text import CORNER_SEPARATOR, field, split_all, split_drop_trailing, trim_ctl
+from wxfines.operators.gazetteer import CP_POS, MIN_GAZETTEER_FIELDS, STREET_POS
 from wxfines.operators.nearest import nearest_points
 from wxfines.operators.weather import MEASURES, daily_weather_series
+from wxfines.session import materialize
 
 # Positions of the coordinates in a fine line and in a gazetteer line.
 FINE_X, FINE_Y = 13, 14
 POINT_X, POINT_Y = 10, 11
+# Positions of the kind of number (NUM or KM) and the number in a gazetteer line.
+POINT_KIND, POINT_NUMBER = 4, 5
+# An address up to its last token of one to nine digits, which is the house number.
+HOUSE_NUMBER_PATTERN = r"(?s)^(?:(.*) )?([0-9]{1,9})(?: .*)?\z"
 
 
 def _hundredths(number: Column) -> Column:
@@ -102,3 +107,84 @@ def complete_weather(gazetteer: DataFrame, gazetteer_lines: DataFrame, latest: D
     )
     weather = series.select(F.col("cp").alias("source_cp"), "day", *MEASURES)
     return sources.join(weather, ["source_cp", "day"], "left").select("cp", "day", "source_cp", "distance", *MEASURES)
+
+
+def numbered_points(gazetteer_lines: DataFrame) -> DataFrame:
+    """Distinct address points with a house number: street, kind, number, cp, x, y (in hundredths)."""
+    f = split_drop_trailing("line")
+    number = trim_ctl(field(f, POINT_NUMBER))
+    return (
+        address_points(gazetteer_lines)
+        .where(number.rlike(r"^[0-9]{1,9}\z"))
+        .select(
+            field(f, STREET_POS).alias("street"), trim_ctl(field(f, POINT_KIND)).alias("kind"), number.cast("int").alias("number"),
+            "cp", _hundredths(F.col("x")).alias("x"), _hundredths(F.col("y")).alias("y"),
+        )
+        .distinct()
+    )
+
+
+def locate_fines(matched: DataFrame, points: DataFrame) -> DataFrame:
+    """Place each geocoded fine at the address point of its street with the nearest house number.
+
+    ``points`` is the output of ``numbered_points``. Kilometres are compared with kilometres only. Of points equally near, the smallest number,
+    code, x and y count. Returns seq, street, house_number, point_number, cp, x and y. Without a house number or such a point, cp is
+    that of the street and the point's columns are null.
+
+    The search runs once for each distinct house number: it and the points of its street are sorted by number,
+    and the last point before it and the first after it are compared.
+    """
+    cut = F.substring_index("lugar", CORNER_SEPARATOR, 1)
+    before, digits = F.regexp_extract(cut, HOUSE_NUMBER_PATTERN, 1), F.regexp_extract(cut, HOUSE_NUMBER_PATTERN, 2)
+    fines = matched.select(
+        "seq", "street", F.col("cp").alias("street_cp"),
+        F.when(F.col("street").isNotNull() & (digits != ""), digits.cast("int")).alias("house_number"),
+        F.when((before == "KM") | before.endswith(" KM"), "KM").otherwise("NUM").alias("kind"),
+    )
+    place = ["street", "kind", "number"]
+    best = points.groupBy(*place).agg(F.min(F.struct("cp", "x", "y")).alias("p"))
+    best = best.select(*place, F.struct("number", "p.cp", "p.x", "p.y").alias("point"))
+    wanted = fines.where("house_number is not null").select("street", "kind", F.col("house_number").alias("number")).distinct()
+    both = best.withColumn("wanted", F.lit(False)).unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+    street = Window.partitionBy("street", "kind")
+
+    def up_to_here(order: Column) -> Column:
+        return F.last("point", ignorenulls=True).over(street.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    around = both.select(*place, "wanted", up_to_here(F.asc("number")).alias("below"), up_to_here(F.desc("number")).alias("above")).where("wanted")
+    below_is_near = F.col("number") - F.col("below.number") <= F.col("above.number") - F.col("number")
+    nearest = F.when(F.col("above").isNull() | below_is_near, F.col("below")).otherwise(F.col("above"))
+    found = around.select("street", "kind", F.col("number").alias("house_number"), nearest.alias("point"))
+    return fines.join(found, ["street", "kind", "house_number"], "left").select(
+        "seq", "street", "house_number", F.col("point.number").alias("point_number"),
+        F.when(F.col("point").isNotNull(), F.col("point.cp")).otherwise(F.col("street_cp")).alias("cp"),
+        (F.col("point.x") / 100).alias("x"), (F.col("point.y") / 100).alias("y"),
+    )
+
+
+def fine_hotspots(located: DataFrame, points: DataFrame, size: int = 500) -> DataFrame:
+    """Square cells of the map, with a score for how far fines cluster in and around each.
+
+    ``located`` holds fines with x and y, each that of one of ``points`` (from ``numbered_points``). The map is the cells with a point. Returns cell_x, cell_y, fines,
+    nearby (fines in the cell and those that touch it) and score: the Getis-Ord Gi* statistic, null when all cells are alike or touch this one.
+    """
+
+    def cell(x: Column, y: Column) -> list[Column]:
+        return [F.floor(x / size).alias("cell_x"), F.floor(y / size).alias("cell_y")]
+
+    counts = located.where("x is not null").groupBy(*cell(F.col("x"), F.col("y"))).agg(F.count(F.lit(1)).alias("fines"))
+    cells = points.select(*cell(F.col("x") / 100, F.col("y") / 100)).distinct().join(counts, ["cell_x", "cell_y"], "left")
+    cells = materialize(cells.fillna(0, ["fines"]))
+    n, mean, deviation, alike = cells.agg(
+        F.count(F.lit(1)), F.avg("fines"), F.stddev_pop("fines"), F.min("fines") == F.max("fines")
+    ).first()
+    if not n:
+        return cells.select("*", F.col("fines").alias("nearby"), F.lit(None).cast("double").alias("score"))
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    touched = cells.select("*", F.explode(steps).alias("s")).groupBy(
+        (F.col("cell_x") + F.col("s.i")).alias("cell_x"), (F.col("cell_y") + F.col("s.j")).alias("cell_y")
+    ).agg(F.sum("fines").alias("nearby"), F.count(F.lit(1)).alias("w"))
+    w = F.col("w")
+    spread = F.lit(deviation) * F.sqrt((n * w - w * w) / F.lit(max(n - 1, 1)))
+    score = F.when((w < n) & F.lit(not alike), F.round((F.col("nearby") - F.lit(mean) * w) / spread, 6))
+    return cells.join(touched, ["cell_x", "cell_y"]).select("cell_x", "cell_y", "fines", "nearby", score.alias("score"))

@@ -221,6 +221,19 @@ def check_geocoding(spark: SparkSession, d: str) -> DataFrame:
     return places.check_geocoding(matched, _gazetteer(spark, d))
 
 
+def locate_fines(spark: SparkSession, d: str) -> DataFrame:
+    """Each fine's place by street and house number."""
+    return places.locate_fines(_geocoding(spark, d).matched, places.numbered_points(_gazetteer(spark, d)))
+
+
+def fine_hotspots(spark: SparkSession, d: str, size: int = 500) -> DataFrame:
+    """Cells of the map, ``size`` units wide, scored by how far fines cluster there."""
+    once = materialize(enrich_ops.accepted_from_lines(fine_ops.dedupe_fine_deliveries(_fines(spark, d))))
+    points = materialize(places.numbered_points(_gazetteer(spark, d)))
+    located = places.locate_fines(enrich_ops.geocode_fines(once, _gazetteer(spark, d)).matched, points)
+    return places.fine_hotspots(located, points, size)
+
+
 def address_spelling_groups(spark: SparkSession, d: str, min_length: int = 5) -> DataFrame:
     return spelling.address_spelling_groups(_normalized(spark, d).select("seq", "address_key"), min_length)
 

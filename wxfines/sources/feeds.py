@@ -22,6 +22,26 @@ LINES_SCHEMA = T.StructType(
 )
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``file`` and ``line_no`` to lines as a text scan reads them, with the file (``_path``) and file split (``_block``) they are from."""
+    # Rows of one file split are read by one task, in order, with consecutive ids.
+    raw = raw.withColumn("_row_id", F.monotonically_increasing_id())
+    blocks = raw.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")
+    )
+    per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = blocks.select(
+        "_path", "_block", "_first_id",
+        F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"),
+    )
+    line_no = (F.col("_offset") + F.col("_row_id") - F.col("_first_id")).cast("int")
+    # Paths come encoded as in a URL, but with a plain plus sign.
+    name = F.url_decode(F.replace(F.element_at(F.split("_path", "/"), -1), F.lit("+"), F.lit("%2B")))
+    return raw.join(offsets, ["_path", "_block"]).withColumn("line_no", line_no).withColumn("file", name)
+
+
 def read_feed_dir(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """Every line of every file under ``path`` as (file, line_no, line); line 0 is the header.
 
@@ -36,30 +56,13 @@ def read_feed_dir(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
                 F.col("value").alias("line"),
                 F.col("_metadata.file_path").alias("_path"),
                 F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row_id"),
             )
         )
     except Exception as exc:  # a missing folder is an empty feed
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], LINES_SCHEMA)
         raise
-    # Rows of one file split are read by one task, in order, with consecutive ids.
-    blocks = raw.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")
-    )
-    per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = blocks.select(
-        "_path", "_block", "_first_id",
-        F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"),
-    )
-    numbered = raw.join(offsets, ["_path", "_block"]).select(
-        F.element_at(F.split("_path", "/"), -1).alias("file"),
-        (F.col("_offset") + F.col("_row_id") - F.col("_first_id")).cast("int").alias("line_no"),
-        F.col("line"),
-    )
-    return numbered
+    return number_lines(raw).select("file", "line_no", "line")
 
 
 def scan_feed_lines(lines: DataFrame) -> DataFrame:
