@@ -54,3 +54,13 @@ def test_hot_address_beyond_the_broadcast_bound(spark, monkeypatch):
     assert got == expected
     counts = {r.match_status: r["count"] for r in run.enriched.groupBy("match_status").count().collect()}
     assert counts == {"matched": 600, "no_weather": 300}
+
+
+def test_dates_are_computed_once_for_a_row(spark):
+    """The search for invalid dates uses a fine's date several times, but computes it in one place."""
+    from conftest import feed
+    from wxfines.operators import fines as fine_ops
+
+    invalid = fine_ops.invalid_fine_dates(fine_ops.accepted_fines(feed(spark, [])))
+    # The date expression itself names this function three times.
+    assert _plan(invalid).count("make_date") <= 3

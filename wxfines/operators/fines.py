@@ -140,7 +140,9 @@ def stamp_event_day(fines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def invalid_fine_dates(accepted: DataFrame) -> DataFrame:
     """Accepted fines whose date parts are not a real calendar date."""
-    stamped = stamp_event_day(accepted)
+    # Pinned, or the filter below would compute the long date expression anew for each use of it.
+    dated = stamp_event_day(accepted).select("seq", "anio", "mes", "dia", F.col("event_date").alias("_date"))
+    stamped = dated.select("seq", "anio", "mes", "dia", pinned(F.col("_date")).alias("event_date"))
     as_int = lambda c: F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast("long"))
     rolled = (
         (F.year("event_date") != as_int("anio"))
