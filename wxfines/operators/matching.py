@@ -3,31 +3,34 @@
 The nearest street is exact (Levenshtein distance, ties to the smallest street then the
 smallest code) and is computed once per distinct cleaned address, never per fine.
 
-Exact search without scoring every pair: an address of length L can only be within distance k
-of streets whose length is within k of L, and ``levenshtein(a, b, k)`` returns -1 as soon as
-the distance must exceed k. So each round joins the unresolved addresses to the streets of
-the right lengths (an equi-join on exploded candidate lengths against the broadcast
-gazetteer), keeps pairs within k, and resolves every address that found one: no street
-outside the band can be nearer. The rest go to the next round with a wider band. Most
-addresses are settled in the first round; junk and very long descriptions take a few more.
+Exact search without scoring every pair: a street cannot be nearer than the characters that it and the
+address do not share, and only streets that could still be nearest are compared in full (see
+``edit_distance``). Letters that no street has are all alike to the search, so addresses that differ only
+in those are looked up once. Addresses and streets meet in groups, so neither is ever whole in one place.
 """
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxfines.functions.text import address_key
 from wxfines.operators import joins
+from wxfines.operators.edit_distance import StreetNames
 from wxfines.operators.joins import default_parallelism, join_dimension
 from wxfines.session import materialize
 
-FIRST_BAND = 3
-BAND_GROWTH = 3
-# Up to so many pairs of address and street are compared in one round.
+# Up to so many pairs of address and street are compared without looking for the likely ones first.
 FEW_PAIRS = 2_000_000
+# At most about so many streets and so many addresses meet in one group.
+STREETS_PER_GROUP = 200_000
+ADDRESSES_PER_GROUP = 100_000
 _RANK_BITS = 32
 
 
@@ -128,16 +131,55 @@ def _best_in_band(pending: DataFrame, streets: Streets, k: int) -> DataFrame:
     )
 
 
-def resolve_addresses(keys: DataFrame, gazetteer: DataFrame | Streets, first_band: int = FIRST_BAND) -> DataFrame:
+def _form(streets: DataFrame) -> Column:
+    """The address key with all letters that no street has replaced by one of them; no distance changes."""
+    letters = streets.select(F.explode(F.split("street", "")).alias("c")).where(F.col("c").rlike("^[A-Za-z]$")).distinct()
+    missing = "".join(sorted(set(string.ascii_letters) - {r.c for r in letters.collect()}))
+    return F.translate("address_key", missing, missing[:1] * len(missing)) if missing else F.col("address_key")
+
+
+def _search(
+    forms: DataFrame, n_forms: int, streets: DataFrame, n_streets: int,
+    look_up: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
+) -> DataFrame:
+    """``look_up`` for every group of ``forms`` with every block of ``streets``."""
+    blocks = -(-n_streets // STREETS_PER_GROUP)
+    groups = max(default_parallelism(forms) * 4, -(-n_forms // ADDRESSES_PER_GROUP))
+    # A fixed number of partitions: the texts are few bytes but much work, and would be put into a task or two.
+    key = ["_group", "_block"]
+    left = (
+        forms.where("form is not null").withColumn("_group", F.pmod(F.xxhash64("form"), F.lit(groups)).cast("int"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .repartition(groups * blocks, *key)
+    )
+    right = (
+        streets.where("street is not null").withColumn("_block", F.pmod(F.xxhash64("street"), F.lit(blocks)).cast("int"))
+        .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .repartition(groups * blocks, *key)
+    )
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(look_up, schema)
+
+
+def _nearest(forms: pd.DataFrame, streets: pd.DataFrame) -> pd.DataFrame:
+    """The best street of the block for each form."""
+    best = []
+    if len(forms) and len(streets):
+        names = StreetNames(list(streets["street"]), set().union(*forms["form"]))
+        ranks = streets["street_rank"].to_numpy(dtype=np.int64)
+        for form, found, distances in names.near(list(forms["form"])):
+            best.append((form, int(((distances << _RANK_BITS) + ranks[found]).min())))
+    return pd.DataFrame(best, columns=["form", "_best"])
+
+
+def resolve_addresses(keys: DataFrame, gazetteer: DataFrame | Streets) -> DataFrame:
     """Nearest street for each distinct ``address_key``: address_key, street, cp, distance.
 
     No threshold is applied. ``gazetteer`` is the output of ``load_gazetteer``, or its streets from ``prepare_streets``. A few
-    addresses, as in a small micro-batch, are compared with all streets at once; that takes less time than several rounds.
+    addresses, as in a small micro-batch, are compared with all streets directly, which takes less time.
     """
     streets = gazetteer if isinstance(gazetteer, Streets) else prepare_streets(gazetteer)
     parts = max(default_parallelism(keys) * 4, 8)
-    # The distinct addresses are few bytes but many CPU-seconds of scoring: spread them over a
-    # fixed number of partitions so that adaptive coalescing cannot fold them into one task.
+    # Spread over a fixed number of partitions, so that adaptive coalescing cannot fold the addresses into one task.
     pending = materialize(
         keys.select("address_key").distinct()
         .repartition(parts, "address_key")
@@ -149,26 +191,14 @@ def resolve_addresses(keys: DataFrame, gazetteer: DataFrame | Streets, first_ban
             "address_key", F.lit(None).cast("string").alias("street"),
             F.lit(None).cast("string").alias("cp"), F.lit(None).cast("int").alias("distance"),
         )
-    resolved: list[DataFrame] = []
-    k = max(1, int(first_band))
     if n_pending * streets.rows <= FEW_PAIRS:
-        resolved.append(_best_in_band(pending, streets, max(longest, streets.longest)))
-        longest = None
-    while longest is not None:
-        # Keep the unresolved addresses spread out: the join's shuffle would otherwise be
-        # coalesced to a partition or two, and the next (costlier) round would run on one task.
-        settled = materialize(
-            pending.join(_best_in_band(pending, streets, k), "address_key", "left").repartition(parts, "address_key")
-        )
-        resolved.append(settled.where(F.col("_best").isNotNull()).select("address_key", "_best"))
-        pending = settled.where(F.col("_best").isNull()).select("address_key", "_len")
-        longest = pending.agg(F.max("_len")).first()[0]
-        if longest is not None and k >= longest + streets.longest:
-            raise AssertionError("every address is within the band of some street by now")
-        k *= BAND_GROWTH
-    best_all = resolved[0]
-    for extra in resolved[1:]:
-        best_all = best_all.unionByName(extra)
+        best_all = _best_in_band(pending, streets, max(longest, streets.longest))
+    else:
+        formed = pending.select("address_key", _form(streets.table).alias("form"))
+        table = streets.table.select("street", "street_rank")
+        found = _search(formed.select("form").distinct(), n_pending, table, streets.rows, _nearest, "form string, _best long")
+        best = found.groupBy("form").agg(F.min("_best").alias("_best"))
+        best_all = formed.join(best, "form").select("address_key", "_best")
     decoded = best_all.select(
         "address_key",
         F.shiftright("_best", _RANK_BITS).cast("int").alias("distance"),
