@@ -126,3 +126,21 @@ def test_resolve_beyond_the_broadcast_bound_is_unchanged(spark, monkeypatch):
     expected = sorted(matching.resolve_addresses(keys_df, g).collect())
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert sorted(matching.resolve_addresses(keys_df, g).collect()) == expected
+
+
+def test_ambiguous_matches_equal_brute_force_and_join_no_pairs(spark):
+    rng = random.Random(13)
+    pairs = sorted({(s, f"2900{rng.randint(0, 4)}") for s in _random_words(rng, 40, lo=1, hi=6) * 2})
+    g = go.load_gazetteer(gazetteer(spark, [f";;;{s};;;;;;;;;{c}" for s, c in pairs]))
+    keys = sorted(set(_random_words(rng, 80, alphabet="ABCDEab", lo=0, hi=9)))
+    counts = spark.createDataFrame([(k, len(k)) for k in keys], "address_key string, fines long")
+    found = matching.ambiguous_matches(counts, g, matching.resolve_addresses(counts, g))
+    assert "levenshtein" not in found._jdf.queryExecution().toString()
+    expected = []
+    for k in keys:
+        distances = [(_levenshtein(k, s), s, c) for s, c in pairs]
+        least = min(distances)
+        codes = sorted({c for d, _, c in distances if d == least[0]})
+        if len(codes) > 1:
+            expected.append((k, least[0], codes, least[2], len(k)))
+    assert sorted(tuple(r) for r in found.collect()) == expected

@@ -171,6 +171,18 @@ def _nearest(forms: pd.DataFrame, streets: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(best, columns=["form", "_best"])
 
 
+def _codes_at(forms: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """The different codes of the block's streets at exactly the given distance from each form."""
+    codes = []
+    if len(forms) and len(pairs):
+        names = StreetNames(list(pairs["street"]), set().union(*forms["form"]))
+        numbers, texts = pd.factorize(pairs["cp"])
+        limits = list(forms["distance"])
+        for distance, (form, found, distances) in zip(limits, names.near(list(forms["form"]), limits)):
+            codes.append((form, list(texts[np.unique(numbers[found[distances == distance]])])))
+    return pd.DataFrame(codes, columns=["form", "codes"])
+
+
 def resolve_addresses(keys: DataFrame, gazetteer: DataFrame | Streets) -> DataFrame:
     """Nearest street for each distinct ``address_key``: address_key, street, cp, distance.
 
@@ -243,26 +255,22 @@ def match_streets(
 def ambiguous_matches(keys_with_counts: DataFrame, gazetteer: DataFrame, memo: DataFrame) -> DataFrame:
     """Address keys whose nearest streets, at equal distance, carry two or more codes.
 
-    ``keys_with_counts`` has one row per address_key with its fine count ``fines``. Only pairs
-    within each address's known nearest distance are scored (a band join at that distance).
+    ``keys_with_counts`` has one row per address_key with its fine count ``fines``. ``memo`` gives each
+    address's nearest distance, so only streets that can be at that distance are compared.
     """
-    target = memo.join(keys_with_counts, "address_key").select(
-        "address_key", F.col("distance").alias("_min"), F.col("cp").alias("chosen_cp"), "fines"
+    pairs = gazetteer.select("street", "cp")
+    target = materialize(
+        memo.where(F.col("distance").isNotNull()).join(keys_with_counts, "address_key")
+        .select("address_key", _form(pairs).alias("form"), "distance", F.col("cp").alias("chosen_cp"), "fines")
     )
-    pairs_src = gazetteer.select("street", "cp", "street_rank").withColumn("street_len", F.length("street"))
-    n_pairs = pairs_src.count()
-    banded = target.select(
-        "*",
-        F.explode(
-            F.sequence(F.length("address_key") - F.col("_min"), F.length("address_key") + F.col("_min"))
-        ).alias("street_len"),
-    )
-    pairs = band_join(banded, pairs_src, n_pairs)
-    at_min = pairs.where(F.levenshtein("address_key", "street") == F.col("_min"))
-    return (
-        at_min.groupBy("address_key", "_min", "chosen_cp", "fines")
-        .agg(F.array_sort(F.collect_set("cp")).alias("codes"))
+    n_pairs = pairs.count()
+    if n_pairs == 0:
+        return target.select("address_key", "distance", F.array("chosen_cp").alias("codes"), "chosen_cp", "fines").limit(0)
+    forms = target.select("form", "distance").distinct()
+    found = _search(forms, target.count(), pairs, n_pairs, _codes_at, "form string, codes array<string>")
+    codes = (
+        found.groupBy("form")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("codes")))).alias("codes"))
         .where(F.size("codes") >= 2)
-        .select("address_key", F.col("_min").cast("int").alias("distance"), "codes",
-                "chosen_cp", "fines")
     )
+    return target.join(codes, "form").select("address_key", "distance", "codes", "chosen_cp", "fines")
