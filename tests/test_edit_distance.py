@@ -29,3 +29,12 @@ def test_few_names_are_compared_in_full():
     texts = [name.replace(" ", "") for name in names[:200]]
     compared = sum(len(found) for _, found, _ in StreetNames(names, set("".join(texts))).near(texts))
     assert compared < len(names) * len(texts) / 50
+
+
+def test_far_texts_are_compared_with_few_names_too():
+    # Names and texts are made up for the test: a long prefix makes each text far from every name.
+    rng = random.Random(7)
+    names = _random_words(rng, 5000, alphabet="ABCDEFGHIJKLMNOPQRSTUVWXYZ ", lo=8, hi=14)
+    texts = ["PLAZA" + name.replace(" ", "") for name in names[:200]]
+    compared = sum(len(found) for _, found, _ in StreetNames(names, set("".join(texts))).near(texts))
+    assert compared < len(names) * len(texts) / 50
