@@ -38,3 +38,16 @@ def test_far_texts_are_compared_with_few_names_too():
     texts = ["PLAZA" + name.replace(" ", "") for name in names[:200]]
     compared = sum(len(found) for _, found, _ in StreetNames(names, set("".join(texts))).near(texts))
     assert compared < len(names) * len(texts) / 50
+
+
+def test_long_texts_and_many_names_are_compared_word_by_word(monkeypatch):
+    # Names and texts are made up for the test.
+    rng = random.Random(8)
+    names = [*_random_words(rng, 1200, lo=0, hi=12), "AB" * 8, "ABCD" * 8, "ABCDE" * 12, "ABCD" * 16]
+    texts = [*_random_words(rng, 3, alphabet="ABCDEab", lo=5, hi=9), "", "ABCDE" * 20]
+    index = StreetNames(names, set("".join(texts)))
+    # The plain distance table takes many times as long.
+    monkeypatch.setattr(StreetNames, "_by_rows", None)
+    for text, found, distances in index.near(texts, [200] * len(texts)):
+        assert len(found) == len(names)
+        assert [_levenshtein(text, names[i]) for i in found] == list(distances)

@@ -12,8 +12,12 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-# Characters of a text whose column of the distance table fits in one machine word.
+# Characters of a text or name whose column of the distance table fits in one machine word, and in the shorter ones.
 _WORD = 64
+_WORDS = (np.uint16, np.uint32, np.uint64)
+# A text that has so many names to compare is compared on its own, with so many names at a time.
+_MANY = 1000
+_AT_A_TIME = 16384
 # Work tables hold about so many cells.
 _CELLS = 1_000_000
 # Texts are looked up together, up to so many at a time and with about so many bounds.
@@ -23,6 +27,16 @@ _BOUNDS = 16_000_000
 _OFTEN = 8
 
 
+def _places(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero``, faster where few flags are set: eight are looked at together."""
+    whole = len(flags) // 8 * 8
+    if whole < _AT_A_TIME or np.count_nonzero(flags) * 16 > whole:
+        return np.flatnonzero(flags)
+    some = np.flatnonzero(flags[:whole].view(np.uint64) != 0)
+    near = (some[:, None] * 8 + np.arange(8)).ravel()
+    return np.concatenate([near[flags[near]], whole + np.flatnonzero(flags[whole:])])
+
+
 class StreetNames:
     """Street names prepared for comparison with texts made of ``characters``."""
 
@@ -44,17 +58,32 @@ class StreetNames:
         self.counts = np.zeros((len(known), len(names)), dtype=np.min_scalar_type(longest))
         for skip, column in zip(self.skipped, self.letters):
             self.counts[column, np.arange(skip, len(names))] += 1
+        self.bands = list(self._bands())
         # For each character and n, which names have it at least n times, as 0 or 1.
         self.having = {
             c: [(self.counts[i] >= n).view(np.uint8) for n in range(1, min(int(self.counts[i].max()), _OFTEN) + 1)]
             for c, i in self.codes.items()
         }
 
+    def _bands(self):
+        """For each kind of word: the first name that fits in it but not in a shorter one, the first that no longer fits, and for
+        each character where these names have it, as the bits of a word."""
+        start = 0
+        for word in _WORDS:
+            stop = int(np.searchsorted(self.lengths, np.iinfo(word).bits, "right"))
+            if stop > start:
+                where = np.zeros((len(self.codes) + 1, stop - start), dtype=word)
+                for j, (skip, column) in enumerate(zip(self.skipped, self.letters)):
+                    if (first := max(start, skip)) < stop:
+                        where[column[first - skip:stop - skip], np.arange(first - start, stop - start)] |= word(1 << j)
+                yield start, stop, where
+            start = stop
+
     def at_least(self, text: str) -> np.ndarray:
         """A lower bound of the distance to each name."""
         longest = max(len(text), len(self.letters))
         bound = self.lengths.astype(np.min_scalar_type(longest))
-        bound[:np.searchsorted(self.lengths, len(text))] = len(text)
+        bound[:self.skipped[len(text) - 1] if 0 < len(text) <= len(self.skipped) else len(self.lengths) * bool(text)] = len(text)
         for character, n in Counter(text).items():
             if n > _OFTEN:
                 bound -= np.minimum(self.counts[self.codes[character]], min(n, len(self.letters)))
@@ -65,14 +94,22 @@ class StreetNames:
 
     def distances(self, texts: Sequence[str], chosen: list[np.ndarray]) -> list[np.ndarray]:
         """The exact distance from each text to its ``chosen`` names, given by ascending position."""
-        if any(len(text) > _WORD for text in texts):
-            return [self._by_rows(text, some) for text, some in zip(texts, chosen)]
-        sizes = [len(some) for some in chosen]
-        names, owners = np.concatenate(chosen), np.repeat(np.arange(len(texts)), sizes)
-        order = np.argsort(names, kind="stable")
-        found = np.empty(len(names), dtype=np.int64)
-        found[order] = self._by_words(texts, owners[order], names[order])
-        return np.split(found, np.cumsum(sizes)[:-1])
+        found = [None] * len(texts)
+        together = []
+        for i, (text, some) in enumerate(zip(texts, chosen)):
+            if len(text) > _WORD or len(some) >= _MANY:
+                found[i] = self._by_names(text, some)
+            else:
+                together.append(i)
+        if together:
+            sizes = [len(chosen[i]) for i in together]
+            names, owners = np.concatenate([chosen[i] for i in together]), np.repeat(np.arange(len(together)), sizes)
+            order = np.argsort(names, kind="stable")
+            distances = np.empty(len(names), dtype=np.int64)
+            distances[order] = self._by_words([texts[i] for i in together], owners[order], names[order])
+            for i, some in zip(together, np.split(distances, np.cumsum(sizes)[:-1])):
+                found[i] = some
+        return found
 
     def _columns(self, chosen: np.ndarray):
         """For each position in the names: the first chosen name that long, and the characters there from it on."""
@@ -100,6 +137,50 @@ class StreetNames:
         used = np.array([(1 << len(text)) - 1 for text in texts], dtype=np.uint64)[owners]
         return self.lengths[chosen] + np.bitwise_count(ups & used) - np.bitwise_count(downs & used).astype(np.int64)
 
+    def _by_names(self, text: str, chosen: np.ndarray) -> np.ndarray:
+        """The same with the names as words, so that one step takes a character of the text for many names."""
+        codes = [self.codes[c] for c in text]
+        found = []
+        for start, stop, where in self.bands:
+            first, last = np.searchsorted(chosen, (start, stop))
+            for i in range(first, last, _AT_A_TIME):
+                names = chosen[i:min(i + _AT_A_TIME, last)]
+                found.append(len(text) + self._steps(codes, where, names - start, self.lengths[names]))
+        longer = chosen[np.searchsorted(chosen, self.bands[-1][1] if self.bands else 0):]
+        if len(longer):
+            found.append(self._by_rows(text, longer))
+        return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
+
+    @staticmethod
+    def _steps(codes: list[int], where: np.ndarray, names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Steps up less steps down in the last column of each name's distance table."""
+        word = where.dtype.type
+        one, full = word(1), word(np.iinfo(word).max)
+        equals = {code: where[code].take(names) for code in set(codes)}
+        up, down = np.full(len(names), full), np.zeros(len(names), dtype=word)
+        across, right = np.empty_like(up), np.empty_like(up)
+        for code in codes:
+            equal = equals[code]
+            np.bitwise_and(equal, up, out=across)
+            across += up
+            across ^= up
+            across |= equal
+            np.bitwise_or(across, up, out=right)
+            np.invert(right, out=right)
+            right |= down
+            right <<= one
+            right |= one
+            across &= up
+            across <<= one
+            down |= equal
+            np.bitwise_or(down, right, out=up)
+            np.invert(up, out=up)
+            up |= across
+            down &= right
+        used = full >> (np.iinfo(word).bits - lengths).astype(word)
+        used[lengths == 0] = 0
+        return np.bitwise_count(up & used).astype(np.int64) - np.bitwise_count(down & used)
+
     def _by_rows(self, text: str, chosen: np.ndarray) -> np.ndarray:
         """The distance table column by column, for texts of any length."""
         codes = np.array([self.codes[c] for c in text], dtype=np.int64)
@@ -125,7 +206,7 @@ class StreetNames:
             if limits is None:
                 chosen, found = self._by_bound(some, least)
             else:
-                chosen = [np.flatnonzero(bound <= limit) for bound, limit in zip(least, limits[i:i + size])]
+                chosen = [_places(bound <= limit) for bound, limit in zip(least, limits[i:i + size])]
                 found = self.distances(some, chosen)
             yield from zip(some, [self.order[names] for names in chosen], found)
 
@@ -135,7 +216,7 @@ class StreetNames:
         nearest = [max(len(text), len(self.letters)) for text in texts]
         chosen, found = [[] for _ in texts], [[] for _ in texts]
         while open_texts := [i for i, level in enumerate(levels) if level <= nearest[i]]:
-            names = [np.flatnonzero(least[i] == levels[i]) for i in open_texts]
+            names = [_places(least[i] == levels[i]) for i in open_texts]
             for i, some, distances in zip(open_texts, names, self.distances([texts[i] for i in open_texts], names)):
                 chosen[i].append(some)
                 found[i].append(distances)
