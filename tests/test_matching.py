@@ -144,3 +144,14 @@ def test_ambiguous_matches_equal_brute_force_and_join_no_pairs(spark):
         if len(codes) > 1:
             expected.append((k, least[0], codes, least[2], len(k)))
     assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_addresses_meet_the_streets_of_a_large_gazetteer_at_once(spark):
+    forms = spark.createDataFrame([("ABC",), ("ABD",)], "form string")
+    streets = spark.createDataFrame([(word,) for word in "ABCDEFGHIJKLMNOP"], "street string")
+
+    def count(some, block):
+        return some.assign(streets=len(block))[["form", "streets"]]
+
+    found = matching._search(forms, 2, streets, 450_000, count, "form string, streets long")
+    assert sorted(tuple(r) for r in found.collect()) == [("ABC", 16), ("ABD", 16)]

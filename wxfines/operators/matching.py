@@ -28,8 +28,9 @@ from wxfines.session import materialize
 
 # Up to so many pairs of address and street are compared without looking for the likely ones first.
 FEW_PAIRS = 2_000_000
-# At most about so many streets and so many addresses meet in one group.
-STREETS_PER_GROUP = 200_000
+# At most about so many streets and so many addresses meet in one group. An address is looked up anew in every block of streets,
+# where its nearest one is mostly farther and so leaves more to compare. This many streets take about 300 MB in a task.
+STREETS_PER_GROUP = 500_000
 ADDRESSES_PER_GROUP = 100_000
 _RANK_BITS = 32
 
